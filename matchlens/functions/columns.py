@@ -80,3 +80,21 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 def dtype_of(df: DataFrame, name: str) -> T.DataType:
     return df.schema[name].dataType
+
+
+# Decimal used for order-independent sums of doubles: 10 fractional digits
+# and 28 integer digits.
+EXACT_SUM_TYPE = "decimal(38,10)"
+
+
+def exact_mean(c: str | Column, dtype: T.DataType | None = None) -> Column:
+    """Mean as a double that does not depend on the order of summation.
+
+    Floating-point values are summed as decimals, so two groups with the same
+    values in any order get bit-identical means and tie when ranked. Integer
+    columns are summed exactly already.
+    """
+    x = col(c)
+    if dtype is None or isinstance(dtype, (T.DoubleType, T.FloatType)):
+        x = F.when(~F.isnan(x), x).cast(EXACT_SUM_TYPE)
+    return F.avg(x).cast("double")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlens import schemas
-from matchlens.functions.columns import flag, holds, safe_divide
+from matchlens.functions.columns import exact_mean, flag, safe_divide
 from matchlens.operators.groups import with_group_stats
 from matchlens.operators.ranks import average_rank
 
@@ -29,6 +29,9 @@ FAMILY_BASES = [
     "vehicleDestroys", "walkDistance", "weaponsAcquired",
 ]
 
+# Columns the team family and the size-scaled statistics read.
+FAMILY_INPUT_COLUMNS = ["Id", "matchId", "groupId", *FAMILY_BASES, "teamKills", "num", "map"]
+
 # Large map: matches lasting at least this many seconds.
 LARGE_MAP_SECONDS = 1625
 
@@ -154,15 +157,18 @@ PER_OVERRIDES = {
 
 
 def _team_and_match_tables(df: DataFrame, bases: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    def mean(f: str) -> Column:
+        return exact_mean(f, df.schema[f].dataType)
+
     team = df.groupBy(MATCH, TEAM).agg(
         F.count(F.lit(1)).alias("team_size"),
-        *[F.avg(f).alias(f"{f}_mean") for f in bases],
+        *[mean(f).alias(f"{f}_mean") for f in bases],
         *[F.max(f).cast("double").alias(f"{f}_max") for f in bases],
     )
     match = df.groupBy(MATCH).agg(
         F.count(F.lit(1)).alias("num"),
         F.max(F.col("map")).alias("_map") if "map" in df.columns else F.lit(None).alias("_map"),
-        *[F.avg(f).alias(f"{f}_match_mean") for f in bases],
+        *[mean(f).alias(f"{f}_match_mean") for f in bases],
     )
     return team, match
 
@@ -178,58 +184,63 @@ def _divisor(f: str) -> Column:
     return F.col(f"{f}_match_mean")
 
 
-def team_family_table(df: DataFrame, bases: Sequence[str] = FAMILY_BASES, **rank_options) -> DataFrame:
+# Team aggregates that get a rank, by suffix of the output column.
+RANKED_KINDS = ("_mean", "_max", "_per_mean")
+
+
+def team_family_table(
+    df: DataFrame,
+    bases: Sequence[str] = FAMILY_BASES,
+    kinds: Sequence[str] = RANKED_KINDS,
+    **rank_options,
+) -> DataFrame:
     """One row per (match, team) with sizes, match means and, for each base ``f``:
-    ``f_mean``, ``f_max``, ``f_per_mean`` (team mean of the final ``f_per``) and
-    the weighted average ranks ``f_mean_place``, ``f_max_place`` and
-    ``f_per_mean_place`` of the team over the match's player rows.
+    ``f_mean``, ``f_max``, ``f_per_mean`` (team mean of the final ``f_per``) and,
+    for each suffix in ``kinds``, the weighted average rank ``f<suffix>_place``
+    of the team over the match's player rows.
 
     ``f_per_mean`` is the team mean divided by the per-match or per-team
     divisor of ``f_per``, so mathematically equal teams tie exactly.
+
+    Every ranked aggregate goes into one long table keyed by (match, column),
+    so all ranks come from a single compaction, sort and window however many
+    features there are.
     """
     bases = list(bases)
     team, match = _team_and_match_tables(df, bases)
     tm = team.join(match, on=[MATCH], how="left")
     tm = tm.withColumns({f"{f}_per_mean": safe_divide(F.col(f"{f}_mean"), _divisor(f)) for f in bases})
 
+    ranked = [f"{f}{k}" for f in bases for k in kinds]
     long = tm.select(
         MATCH,
         TEAM,
         "team_size",
         F.inline(
             F.array(
-                *[
-                    F.struct(
-                        F.lit(f).alias("feature"),
-                        F.col(f"{f}_mean").cast("double").alias("v_mean"),
-                        F.col(f"{f}_max").cast("double").alias("v_max"),
-                        F.col(f"{f}_per_mean").cast("double").alias("v_per_mean"),
-                    )
-                    for f in bases
-                ]
+                *[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in ranked]
             )
         ),
     )
-    for v in ("v_mean", "v_max", "v_per_mean"):
-        long = average_rank(long, [MATCH, "feature"], v, f"{v}_place", weight="team_size", **rank_options)
-
+    long = average_rank(long, [MATCH, "column"], "value", "place", weight="team_size", **rank_options)
     places = long.groupBy(MATCH, TEAM).agg(
-        *[
-            F.max(F.when(F.col("feature") == f, F.col(f"{v}_place"))).alias(f"{f}{suffix}")
-            for f in bases
-            for v, suffix in (("v_mean", "_mean_place"), ("v_max", "_max_place"), ("v_per_mean", "_per_mean_place"))
-        ]
+        *[F.max(F.when(F.col("column") == c, F.col("place"))).alias(f"{c}_place") for c in ranked]
     )
     return tm.join(places, on=[MATCH, TEAM], how="left")
 
 
-def with_team_family(df: DataFrame, bases: Sequence[str] = FAMILY_BASES, **rank_options) -> DataFrame:
+def with_team_family(
+    df: DataFrame,
+    bases: Sequence[str] = FAMILY_BASES,
+    kinds: Sequence[str] = RANKED_KINDS,
+    **rank_options,
+) -> DataFrame:
     """Player rows joined once, on (match, team), to their team family row.
 
     Adds ``num``, ``team_size``, the match means and every team column of
     ``team_family_table``. Rows with a NULL key get NULL team columns.
     """
-    table = team_family_table(df, bases, **rank_options)
+    table = team_family_table(df, bases, kinds, **rank_options)
     keep = [c for c in table.columns if c not in (MATCH, TEAM) and c not in df.columns]
     return df.join(table.select(MATCH, TEAM, *keep), on=[MATCH, TEAM], how="left").select(
         *[F.col(c) for c in df.columns], *[F.col(c) for c in keep]
@@ -249,7 +260,7 @@ def family_long(df: DataFrame, bases: Sequence[str] = FAMILY_BASES, **rank_optio
 
     ``f_per`` here is ``f`` over its match mean (before the step-4 overrides).
     """
-    wide = with_team_family(df, bases, **rank_options)
+    wide = with_team_family(df, bases, ("_mean", "_max"), **rank_options)
     return wide.select(
         "Id",
         F.inline(
@@ -272,7 +283,7 @@ def family_long(df: DataFrame, bases: Sequence[str] = FAMILY_BASES, **rank_optio
 
 def relative_long(df: DataFrame, bases: Sequence[str] = FAMILY_BASES, **rank_options) -> DataFrame:
     """Team mean of each final ``f_per`` and its rank, one row per (Id, feature)."""
-    wide = with_team_family(df, bases, **rank_options)
+    wide = with_team_family(df, bases, ("_per_mean",), **rank_options)
     return wide.select(
         "Id",
         F.inline(
@@ -299,6 +310,58 @@ def size_adjusted_features(df: DataFrame) -> DataFrame:
     """The eleven size-scaled statistics; needs ``num``, ``team_size`` and ``map``."""
     return df.withColumns(size_adjusted_expressions())
 
+def with_team_size(df: DataFrame) -> DataFrame:
+    """Rows of each (match, team) on every row as ``team_size``."""
+    return with_group_stats(df, [MATCH, TEAM], {"team_size": F.count(F.lit(1))})
+
+
+def ratio_to_match_mean(df: DataFrame) -> DataFrame:
+    """``kills_per`` and ``damageDealt_per``: the value over its match mean, NULL for a zero mean."""
+    means = with_group_stats(df, [MATCH], {"_kills_mean": F.avg("kills"), "_damage_mean": F.avg("damageDealt")})
+    return means.withColumns(
+        {
+            "kills_per": safe_divide(F.col("kills"), F.col("_kills_mean")),
+            "damageDealt_per": safe_divide(F.col("damageDealt"), F.col("_damage_mean")),
+        }
+    ).drop("_kills_mean", "_damage_mean")
+
+
+def share_of_match_total(df: DataFrame) -> DataFrame:
+    """``damage_share`` and ``kill_share`` of the match totals; 0 when the total is 0."""
+    sums = with_group_stats(df, [MATCH], {"_damage_sum": F.sum("damageDealt"), "_kills_sum": F.sum("kills")})
+
+    def share(v: str, total: str) -> Column:
+        return F.when(F.col(v).isNotNull(), F.coalesce(safe_divide(F.col(v), F.col(total)), F.lit(0.0)))
+
+    return sums.withColumns(
+        {"damage_share": share("damageDealt", "_damage_sum"), "kill_share": share("kills", "_kills_sum")}
+    ).drop("_damage_sum", "_kills_sum")
+
+
+def team_kill_rank(df: DataFrame, **rank_options) -> DataFrame:
+    """Team mean kills and its average rank over the match's player rows.
 
-def holds_flag(cond: Column) -> Column:
-    return holds(cond)
+    The rank is computed on the team table with the team size as weight, so
+    a team of n players takes n positions without ranking player rows.
+    """
+    teams = df.groupBy(MATCH, TEAM).agg(
+        F.count(F.lit(1)).alias("_n"), exact_mean("kills", df.schema["kills"].dataType).alias("kills_mean")
+    )
+    ranked = average_rank(teams, [MATCH], "kills_mean", "kills_mean_place", weight="_n", **rank_options)
+    return df.select("Id", MATCH, TEAM).join(ranked.drop("_n"), on=[MATCH, TEAM], how="left").select(
+        "Id", MATCH, TEAM, "kills_mean", "kills_mean_place"
+    )
+
+
+def cuts_beyond(values: DataFrame, column: str, quantiles: DataFrame) -> DataFrame:
+    """One row: ``p90``, ``p10`` from ``quantiles`` and the nearest values strictly beyond them.
+
+    The two quantiles enter the aggregation as scalar subqueries, so the
+    values are scanned once with no join.
+    """
+    p90 = quantiles.select("p90").scalar()
+    p10 = quantiles.select("p10").scalar()
+    y = F.col(column)
+    return values.agg(
+        F.min(F.when(y > p90, y)).alias("upper_cut"), F.max(F.when(y < p10, y)).alias("lower_cut")
+    ).select(p90.alias("p90"), p10.alias("p10"), "upper_cut", "lower_cut")

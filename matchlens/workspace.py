@@ -44,3 +44,16 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as Parquet to a fresh folder under the shared root and read it back.
+
+    Cuts the lineage (and with it the optimizer's work on long plans) while
+    keeping a file scan that prunes columns, pushes filters and gives
+    adaptive execution real sizes. The folder survives executor loss.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
