@@ -31,7 +31,7 @@ FROM ({CURATED_ROWS_SQL}) c
 def ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance, kill and sniper ratios of each kept row; a zero divisor gives 0."""
     out = features.ratio_features(common.kept(spark, data_dir))
-    return out.select("Id", *features.ratio_expressions())
+    return out.select("Id", *features.RATIO_NAMES)
 
 
 RATIO_FEATURES_SQL = f"""
@@ -234,7 +234,7 @@ def size_adjusted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eleven statistics scaled by match size, team size or map size."""
     prepared = features.with_team_size(_prepared(spark, data_dir))
     out = features.size_adjusted_features(prepared)
-    return out.select("Id", *features.size_adjusted_expressions())
+    return out.select("Id", *features.SIZE_ADJUSTED_NAMES)
 
 
 def relative_team_features(spark: SparkSession, data_dir: str) -> DataFrame:

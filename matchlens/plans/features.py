@@ -54,6 +54,20 @@ def total_features(df: DataFrame) -> DataFrame:
     return with_skill(with_totals(df))
 
 
+# Names of the ratio features, in build order.
+RATIO_NAMES = [
+    "Distance_over_heals", "Distance_over_weapon", "Distance_over_kills", "sniper",
+    "killStreakRate", "headshotrate", "skillRate", "kill_per_matchnum",
+]
+
+# Names of the size-scaled statistics, in build order.
+SIZE_ADJUSTED_NAMES = [
+    "killPlace_per", "kills_per", "killStreaks_value", "roadKills_value", "rideDistance_value",
+    "swimDistance_value", "walkDistance_value", "weaponsAcquired_value", "revives_per",
+    "teamKills_per", "vehicleDestroys_per",
+]
+
+
 def ratio_expressions(zero_value: float | None = 0.0) -> dict[str, Column]:
     """Distance, kill and sniper ratios; a zero divisor gives ``zero_value``.
 
@@ -156,12 +170,15 @@ PER_OVERRIDES = {
 }
 
 
-def _team_and_match_tables(df: DataFrame, bases: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _team_and_match_tables(
+    df: DataFrame, bases: Sequence[str], team_extra: dict[str, Column] | None = None
+) -> tuple[DataFrame, DataFrame]:
     def mean(f: str) -> Column:
         return exact_mean(f, df.schema[f].dataType)
 
     team = df.groupBy(MATCH, TEAM).agg(
         F.count(F.lit(1)).alias("team_size"),
+        *[c.alias(n) for n, c in (team_extra or {}).items()],
         *[mean(f).alias(f"{f}_mean") for f in bases],
         *[F.max(f).cast("double").alias(f"{f}_max") for f in bases],
     )
@@ -192,6 +209,7 @@ def team_family_table(
     df: DataFrame,
     bases: Sequence[str] = FAMILY_BASES,
     kinds: Sequence[str] = RANKED_KINDS,
+    team_extra: dict[str, Column] | None = None,
     **rank_options,
 ) -> DataFrame:
     """One row per (match, team) with sizes, match means and, for each base ``f``:
@@ -207,7 +225,7 @@ def team_family_table(
     features there are.
     """
     bases = list(bases)
-    team, match = _team_and_match_tables(df, bases)
+    team, match = _team_and_match_tables(df, bases, team_extra)
     tm = team.join(match, on=[MATCH], how="left")
     tm = tm.withColumns({f"{f}_per_mean": safe_divide(F.col(f"{f}_mean"), _divisor(f)) for f in bases})
 
@@ -233,6 +251,7 @@ def with_team_family(
     df: DataFrame,
     bases: Sequence[str] = FAMILY_BASES,
     kinds: Sequence[str] = RANKED_KINDS,
+    team_extra: dict[str, Column] | None = None,
     **rank_options,
 ) -> DataFrame:
     """Player rows joined once, on (match, team), to their team family row.
@@ -240,7 +259,7 @@ def with_team_family(
     Adds ``num``, ``team_size``, the match means and every team column of
     ``team_family_table``. Rows with a NULL key get NULL team columns.
     """
-    table = team_family_table(df, bases, kinds, **rank_options)
+    table = team_family_table(df, bases, kinds, team_extra, **rank_options)
     keep = [c for c in table.columns if c not in (MATCH, TEAM) and c not in df.columns]
     return df.join(table.select(MATCH, TEAM, *keep), on=[MATCH, TEAM], how="left").select(
         *[F.col(c) for c in df.columns], *[F.col(c) for c in keep]
