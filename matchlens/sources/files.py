@@ -3,6 +3,9 @@
 CSV is written so that it reads back exactly: NULL as an empty field, NaN as
 ``NaN``, timestamps as ISO-8601 with microseconds and offset, text neither
 trimmed nor padded, and doubles in their shortest round-trip form.
+
+Because NULL is an empty field, an empty string reads back as NULL; keys and
+text that must keep an empty string need a typed snapshot instead.
 """
 
 from __future__ import annotations
