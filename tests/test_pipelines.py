@@ -47,3 +47,34 @@ def test_forest_beats_median_baseline(spark):
     valid = rows.where("split = 'valid'").join(preds, "Id")
     mae = valid.selectExpr("avg(abs(label - prediction)) AS e").collect()[0]["e"]
     assert mae < baseline
+
+
+def test_coefficients_match_least_squares(spark):
+    import numpy as np
+
+    from matchlens.schemas import NUMERIC_COLUMNS
+
+    path = data_dir("sf0.001")
+    got = {(r["end"], r["position"]): (r["feature"], r["coefficient"]) for r in mj.top_bottom_coefficients(spark, path).collect()}
+    rows = mj.assembled(spark, path).collect()
+    x = np.array([r["features"] for r in rows], dtype=float)
+    y = np.array([r["label"] for r in rows], dtype=float)
+    lo, hi = x.min(axis=0), x.max(axis=0)
+    active = hi > lo
+    xs = (x[:, active] - lo[active]) / (hi[active] - lo[active])
+    beta = np.linalg.lstsq(np.column_stack([xs, np.ones(len(y))]), y, rcond=None)[0][:-1]
+    coef = dict.fromkeys(NUMERIC_COLUMNS, 0.0)
+    coef.update(dict(zip([c for c, a in zip(NUMERIC_COLUMNS, active) if a], beta)))
+    top = sorted(coef.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+    for i, (name, value) in enumerate(top, start=1):
+        assert got[("top", i)][0] == name and abs(got[("top", i)][1] - value) < 1e-6 * max(1.0, abs(value))
+
+
+def test_tier_classifier_beats_majority_class(spark):
+    path = data_dir("sf0.001")
+    rows = mj._split_assembled(spark, path).where("split = 'valid'")
+    preds = mj.tier_classifier(spark, path)
+    joined = rows.join(preds, "Id").selectExpr("CAST(label > 0.9143 AS INT) AS y", "predicted").collect()
+    accuracy = sum(r["y"] == r["predicted"] for r in joined) / len(joined)
+    share = sum(r["y"] for r in joined) / len(joined)
+    assert accuracy >= max(share, 1 - share)
