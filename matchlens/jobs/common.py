@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlens.plans import cleaning
 from matchlens.sources.curation import curated_players
 from matchlens.sources.tables import read_table
+from matchlens.workspace import materialize
 
 PLAYER_COLUMNS = [
     "Id", "groupId", "matchId", "assists", "boosts", "damageDealt", "DBNOs",
@@ -34,9 +35,21 @@ def no_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.remove_outliers(complete(spark, data_dir))
 
 
+def curated_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated rows written once to the shared folder and read back.
+
+    Jobs that read the curated rows in several branches (group statistics
+    joined back, ranks, team tables) would otherwise repeat the scan and the
+    curation shuffle per branch, since differently pruned branches do not
+    share exchanges.
+    """
+    return materialize(curated(spark, data_dir), "curated")
+
+
 def kept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of ``drop_impossible_matches``: complete, no outliers, possible matches."""
-    return cleaning.drop_impossible_matches(no_outliers(spark, data_dir))
+    rows = cleaning.remove_outliers(cleaning.complete_rows(curated_written(spark, data_dir)))
+    return cleaning.drop_impossible_matches(rows)
 
 
 def repaired(spark: SparkSession, data_dir: str) -> DataFrame:
