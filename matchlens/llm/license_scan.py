@@ -12,6 +12,7 @@ per id and licence.
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from dataclasses import dataclass
@@ -74,12 +75,14 @@ def license_notices(docs: DataFrame, texts: dict[str, list[str]] = TEMPLATES, mi
     pairs = F.array_distinct(F.zip_with(F.slice(tokens, 1, F.size(tokens) - 1), F.slice(tokens, 2, F.size(tokens) - 1), lambda a, b: F.xxhash64(F.concat(a, F.lit(" "), b))))
     found = found.withColumn("pairs", pairs).withColumn("n", F.size("pairs")).where(F.col("n").between(least, most))
 
-    def dice(t: Template, low: int, high: int) -> Column:
-        own = F.array(*[F.lit(_signed_hash(p)).cast("long") for p in t.pairs])
-        score = 2.0 * F.size(F.array_intersect("pairs", own)) / (F.col("n") + len(t.pairs))
-        return F.struct(F.when(F.col("n").between(low, high), score).otherwise(0.0).alias("dice"), F.lit(t.license).alias("license"))
-
-    best = F.array_max(F.array(*[dice(t, *b) for t, b in zip(known, bounds)]))
+    # One constant rather than an expression per template keeps the plan small.
+    table = json.dumps([
+        {"license": t.license, "least": low, "most": high, "pairs": [_signed_hash(p) for p in t.pairs]}
+        for t, (low, high) in zip(known, bounds)])
+    constant = F.from_json(F.lit(table), "array<struct<license:string,least:int,most:int,pairs:array<bigint>>>")
+    dice = lambda t: F.when(
+        F.col("n").between(t["least"], t["most"]), 2.0 * F.size(F.array_intersect("pairs", t["pairs"])) / (F.col("n") + F.size(t["pairs"])))
+    best = F.array_max(F.transform(constant, lambda t: F.struct(F.coalesce(dice(t), F.lit(0.0)).alias("dice"), t["license"].alias("license"))))
     return (
         found.withColumn("best", best).where(F.col("best.dice") >= min_dice)
         .groupBy("doc_id", "best.license")
