@@ -12,7 +12,6 @@ per id and licence.
 
 from __future__ import annotations
 
-import json
 import math
 import re
 from dataclasses import dataclass
@@ -24,6 +23,8 @@ from pyspark.sql import functions as F
 from matchlens.llm.license_texts import TEMPLATES
 
 MIN_DICE = 0.8
+#: Words of any English text, which tell nothing about licences.
+COMMON = {"a", "an", "and", "any", "be", "by", "can", "for", "in", "is", "it", "of", "on", "or", "the", "this", "to", "with"}
 
 
 @dataclass(frozen=True)
@@ -48,14 +49,38 @@ def templates(texts: dict[str, list[str]]) -> list[Template]:
     return out
 
 
+def signal_words(known: list[Template], min_dice: float) -> list[str]:
+    """Long words of which a text needs at least one to match any template.
+
+    A match holds at least ``min_dice / (2 - min_dice)`` of a template's pairs.
+    So it holds one of any set of pairs that is larger than the rest; for each
+    template that set is filled with the pairs of its longest words.
+    """
+    chosen: set[str] = set()
+    for t in known:
+        pairs = [p.split(" ") for p in t.pairs]
+        spare = len(pairs) - t.sizes(min_dice)[0]
+        words = sorted({w for p in pairs for w in p}, key=lambda w: (w in COMMON, w not in chosen, -len(w), w))
+        own: set[str] = set()
+        while sum(1 for p in pairs if own & set(p)) <= spare:
+            own.add(words.pop(0))
+        chosen |= own
+    return sorted(chosen)
+
+
 def _signed_hash(pair: str) -> int:
     """What Spark's ``xxhash64`` gives for a string."""
     return int.from_bytes(xxhash.xxh64_digest(pair.encode(), 42), "big", signed=True)
 
 
-def passages(text: Column) -> Column:
-    """Normalised lines, blocks and whole text, without repetition."""
-    plain = F.regexp_replace(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " "), r" ?\n ?", "\n")
+def plain_text(text: Column) -> Column:
+    """Lower-case words with single spaces between them; line breaks stay."""
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+
+
+def passages(plain: Column) -> Column:
+    """Lines, blocks and whole of a ``plain_text`` column, without repetition."""
+    plain = F.regexp_replace(plain, r" ?\n ?", "\n")
     flat = lambda parts: F.transform(parts, lambda x: F.trim(F.translate(x, "\n", " ")))
     return F.array_distinct(F.concat(flat(F.split(plain, "\n")), flat(F.split(plain, r"\n\n+")), flat(F.array(plain))))
 
@@ -67,24 +92,30 @@ def license_notices(docs: DataFrame, texts: dict[str, list[str]] = TEMPLATES, mi
     """
     known = templates(texts)
     bounds = [t.sizes(min_dice) for t in known]
-    most, least = max(b[1] for b in bounds), min(b[0] for b in bounds)
+    least = min(b[0] for b in bounds)
     n_words = F.length("passage") - F.length(F.translate("passage", " ", "")) + 1
-    found = docs.select("doc_id", F.explode(passages(F.col("text"))).alias("passage")).where(n_words > least)
-    # Distinct pairs can be fewer than words, never more; a passage of any length is cut to its pairs before it is judged.
+    signals = F.array(*map(F.lit, signal_words(known, min_dice)))
+    # Most documents have none of the telling words and are dropped before they are cut up.
+    likely = docs.select("doc_id", plain_text(F.col("text")).alias("plain")).where(F.arrays_overlap(F.split(F.translate("plain", "\n", " "), " "), signals))
+    found = likely.select("doc_id", F.explode(passages(F.col("plain"))).alias("passage")).where(n_words > least)
+    # A single constant, rather than an expression for each template, keeps the plan small.
+    constant = F.array(*[
+        F.struct(F.lit(t.license).alias("license"), F.lit(low).alias("least"), F.lit(high).alias("most"),
+                 F.array(*[F.lit(_signed_hash(p)).cast("long") for p in t.pairs]).alias("pairs"))
+        for t, (low, high) in zip(known, bounds)])
     tokens = F.split("passage", " +")
     pairs = F.array_distinct(F.zip_with(F.slice(tokens, 1, F.size(tokens) - 1), F.slice(tokens, 2, F.size(tokens) - 1), lambda a, b: F.xxhash64(F.concat(a, F.lit(" "), b))))
-    found = found.withColumn("pairs", pairs).withColumn("n", F.size("pairs")).where(F.col("n").between(least, most))
 
-    # One constant rather than an expression per template keeps the plan small.
-    table = json.dumps([
-        {"license": t.license, "least": low, "most": high, "pairs": [_signed_hash(p) for p in t.pairs]}
-        for t, (low, high) in zip(known, bounds)])
-    constant = F.from_json(F.lit(table), "array<struct<license:string,least:int,most:int,pairs:array<bigint>>>")
-    dice = lambda t: F.when(
-        F.col("n").between(t["least"], t["most"]), 2.0 * F.size(F.array_intersect("pairs", t["pairs"])) / (F.col("n") + F.size(t["pairs"])))
-    best = F.array_max(F.transform(constant, lambda t: F.struct(F.coalesce(dice(t), F.lit(0.0)).alias("dice"), t["license"].alias("license"))))
+    def matches(own: Column) -> Column:
+        """Templates that the pairs of a passage match, after the comparison of sizes."""
+        near = F.filter(constant, lambda t: F.size(own).between(t["least"], t["most"]))
+        scored = F.transform(near, lambda t: F.struct(
+            (2.0 * F.size(F.array_intersect(own, t["pairs"])) / (F.size(own) + F.size(t["pairs"]))).alias("dice"), t["license"].alias("license")))
+        return F.filter(scored, lambda m: m["dice"] >= min_dice)
+
+    # The pairs are bound to a lambda variable, so that they are computed once for all templates.
+    best = F.explode(F.flatten(F.transform(F.array(pairs), matches)))
     return (
-        found.withColumn("best", best).where(F.col("best.dice") >= min_dice)
-        .groupBy("doc_id", "best.license")
-        .agg(F.max("best.dice").alias("dice"), F.count("*").alias("n_passages"), F.max_by("passage", F.struct("best.dice", "passage")).alias("passage"))
+        found.select("doc_id", "passage", best.alias("best")).groupBy("doc_id", "best.license")
+        .agg(F.max("best.dice").alias("dice"), F.countDistinct("passage").alias("n_passages"), F.max_by("passage", F.struct("best.dice", "passage")).alias("passage"))
     )
