@@ -58,7 +58,7 @@ class WordEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.known: dict[bytes, int] = {b"": 0}  # the first word is empty and has no ids
         self.starts, self.ids, self.used = np.zeros(1 << 16, np.int64), np.zeros(1 << 18, np.uint32), 0
 
     def _add(self, tokens: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
@@ -73,11 +73,17 @@ class WordEncoder:
         self.used += len(ids)
 
     def _learn(self, tokens: list[bytes]) -> None:
-        found = self.tokenizer.encode([t.decode("utf-8", "replace") for t in tokens], is_pretokenized=True, add_special_tokens=False)
+        found = self.tokenizer.encode(list(map(_decoded, tokens)), is_pretokenized=True, add_special_tokens=False)
         # word_ids are ascending; a word that gives no ids ends where the one before it ends.
         ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(tokens)), side="right")
         self._add(tokens, np.array(found.ids, np.uint32), ends)
 
+    def _gather(self, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words end to end, and where each word ends."""
+        lengths = self.starts[index + 1] - self.starts[index]
+        ends = np.cumsum(lengths)
+        return self.ids[np.repeat(self.starts[index] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)], ends
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [words(x) for x in texts]
         tokens = [w for x in split for w in x]
@@ -88,26 +94,32 @@ class WordEncoder:
             missing = [tokens[i] for i in new]
             self._learn_words(list(dict.fromkeys(missing)))
             index[new] = np.fromiter(map(self.known.__getitem__, missing), np.int64, len(missing))
-        lengths = self.starts[index + 1] - self.starts[index]
-        ends = np.cumsum(lengths)
-        ids = self.ids[np.repeat(self.starts[index] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+        ids, ends = self._gather(index)
         borders = np.cumsum([len(x) for x in split])
         return np.split(ids, np.r_[0, ends][borders[:-1]])
 
     def _learn_words(self, missing: list[bytes]) -> None:
         """Learn words; those that are a plain word and a stop, or differ in case, are put together from known parts."""
-        parts = {w: m.groups() for w in missing if (m := _PLAIN.fullmatch(w.lower()))}
-        plain = dict.fromkeys(p for w, x in parts.items() for p in x if p and p not in self.known)
+        parts = {
+            w: (m[1].lower().encode(), m[2].encode()) for w, m in zip(missing, map(_PLAIN.fullmatch, map(_decoded, missing))) if m
+        }
+        plain = dict.fromkeys(p for x in parts.values() for p in x if p not in self.known)
         whole = [w for w in missing if w not in parts and w not in plain]
         if fresh := [*plain, *whole]:
             self._learn(fresh)
         rest = [w for w in parts if w not in self.known]
-        ids = [np.concatenate([self.ids[self.starts[k] : self.starts[k + 1]] for k in (self.known[p] for p in parts[w] if p)]) for w in rest]
         if rest:
-            self._add(rest, np.concatenate(ids), np.cumsum([len(x) for x in ids]))
+            index = np.fromiter((self.known[p] for w in rest for p in parts[w]), np.int64, 2 * len(rest))
+            ids, ends = self._gather(index)
+            self._add(rest, ids, ends[1::2])
+
+
+# Letters whose case and normal form do not depend on what stands around them, and a stop or comma.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
 
-_PLAIN = re.compile(rb"([a-z]+)([.,]?)")
+def _decoded(word: bytes) -> str:
+    return word.decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=1)
