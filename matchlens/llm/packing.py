@@ -34,7 +34,7 @@ WINDOWS = (4096, 2048, 1024, 512, 256)
 END_ID = 2
 STEP_TOKENS = 65_536
 BLOCK_TOKENS = 4_000_000
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 2_000_000
 _TEXT_BLOCK = 2_000_000
 
 Piece = tuple[int, int, int]  # document, first token, tokens
