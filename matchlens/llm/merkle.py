@@ -88,7 +88,8 @@ def edit_comparison(docs: DataFrame) -> DataFrame:
     near_edited, near_next)``. Rows without an id come last and count as one id;
     of rows that share an id, one serves as next document.
     """
-    texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    # Both uses of the texts below need the same two columns, so that they share one shuffle.
+    texts = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     ring = materialize(successors(texts.select("id", F.char_length("text").cast("long").alias("n_chars"))), "successors")
     placed = texts.join(ring, "id")
     # Only as much of the next text as the edit needs travels to its neighbour.
@@ -98,10 +99,10 @@ def edit_comparison(docs: DataFrame) -> DataFrame:
     ).dropDuplicates(["id"])
     n = F.char_length("text")
     edited = (
-        placed.select("id", "doc_id", "text").join(heads, "id")
+        placed.select("id", "text").join(heads, "id")
         .withColumn("half", F.floor(n / 2).cast("int"))
         .withColumn("edited_text", F.concat(F.left("text", n - F.col("half")), F.left("head", F.col("half"))))
-        .select("doc_id", n.cast("long").alias("n_chars"), "edited_text", "next_root", "next_marks",
+        .select(F.nullif("id", F.lit(_NO_ID)).alias("doc_id"), n.cast("long").alias("n_chars"), "edited_text", "next_root", "next_marks",
                 root_hash(paragraph_hashes(F.col("text"))).alias("root"), sentence_marks(F.col("text")).alias("marks"),
                 root_hash(paragraph_hashes(F.col("edited_text"))).alias("edited_root"),
                 sentence_marks(F.col("edited_text")).alias("edited_marks"))
