@@ -34,6 +34,8 @@ SHARD_BLOCKS = 65_536
 #: Documents packed together; a source with more is packed in parts.
 PART_ROWS = 2_000
 SHUFFLE_ROUNDS = 12
+#: Slots of a source that one row stands for until they are spread over tasks.
+RUN_SLOTS = 4_096
 
 
 def word_count(text: Column) -> Column:
@@ -138,7 +140,11 @@ def drawn_pieces(
     spans, blocks = packed_sources(sizes, sources, block_words, part_rows)
     slots = (
         shard_counts(sources, block_words, shard_blocks, seed).where("slots > 0").join(blocks, "number")
-        .select("number", "n_blocks", F.explode(F.sequence("first_slot", F.col("first_slot") + F.col("slots") - 1)).alias("slot"))
+        .select("number", "n_blocks", "first_slot", (F.col("first_slot") + F.col("slots") - 1).alias("last_slot"))
+        # A few rows become very many: dealt out in runs first, so that all tasks take part.
+        .select("*", F.explode(F.sequence("first_slot", "last_slot", F.lit(RUN_SLOTS).cast("long"))).alias("run"))
+        .repartition("number", "run")
+        .select("number", "n_blocks", F.explode(F.sequence("run", F.least("last_slot", F.col("run") + RUN_SLOTS - 1))).alias("slot"))
         # A draw can exceed what a source may give by a few slots; these stay empty.
         .where(F.col("slot") < F.col("n_blocks") * max_repeats)
     )
