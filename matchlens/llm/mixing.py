@@ -184,12 +184,14 @@ def mixed_documents(docs: DataFrame, max_repeats: int = MAX_REPEATS, **settings)
     )
     # Words with the white space before them, so that joined slices keep the layout of the text.
     tokens = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    passes = [
-        F.array_join(F.flatten(F.transform(
-            F.filter("drawn_pieces", lambda p, k=k: p["uses"] >= k),
-            lambda p: F.slice("words_of_text", (p["piece_start"] + 1).cast("int"), p["piece_words"].cast("int")))), "")
-        for k in range(1, max_repeats + 1)
-    ]
+
+    def taken_again(times: int) -> Column:
+        """The pieces that are used at least so often, end to end."""
+        pieces = F.filter("drawn_pieces", lambda p: p["uses"] >= times)
+        slices = F.transform(pieces, lambda p: F.slice("words_of_text", (p["piece_start"] + 1).cast("int"), p["piece_words"].cast("int")))
+        return F.array_join(F.flatten(slices), "")
+
+    passes = [taken_again(times) for times in range(1, max_repeats + 1)]
     text = F.concat_ws("\n", *[F.when(p != "", p) for p in passes])
     joined = docs.join(drawn, docs["doc_id"].eqNullSafe(drawn["drawn_id"]))
     kept = joined.select(*[docs[c] for c in docs.columns], "drawn_pieces").withColumn("words_of_text", tokens)

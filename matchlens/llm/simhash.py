@@ -96,7 +96,8 @@ def _linked(home: np.ndarray, other: np.ndarray, radius: int, same: bool) -> Ite
     for i in range(0, len(home), _COMPARE_BLOCK):
         for j in range(i if same else 0, len(other), _COMPARE_BLOCK):
             a, b = home[i : i + _COMPARE_BLOCK], other[j : j + _COMPARE_BLOCK]
-            x, y = np.nonzero(np.bitwise_count(a[:, None] ^ b[None, :]) <= radius)
+            # Unsigned, as numpy counts the bits of the absolute value.
+            x, y = np.nonzero(np.bitwise_count((a[:, None] ^ b[None, :]).view(np.uint64)) <= radius)
             if len(x):
                 both = np.concatenate([a, b])
                 root = _merge(np.arange(len(both)), x, y + len(a))
