@@ -196,7 +196,7 @@ def compact_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exploration_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 46-column exploration table with skill tiers."""
-    return pipelines.exploration_features(common.curated(spark, data_dir))
+    return pipelines.exploration_features(common.curated_written(spark, data_dir))
 
 
 def compact_boosted_run(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

@@ -7,14 +7,17 @@ with their reasons; among the good rows each ``Id`` keeps its row with the
 greatest ``ingested_at``. Rows equal in ``Id`` and ``ingested_at`` are copies,
 so the choice is deterministic.
 
-The latest row is found with ``max(struct(ingested_at, ...))`` per ``Id``: an
-aggregate that Spark combines on the map side, so even a key with a huge
-number of copies never reaches one task whole.
+The latest row is the first of its ``Id`` by descending ``ingested_at``. Spark
+drops older versions before the shuffle, so even a key with a huge number of
+copies never reaches one task whole, and it shuffles only the columns that a
+query reads.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlens import schemas
@@ -39,22 +42,25 @@ def bad_row_reason(df: DataFrame) -> Column:
     return F.concat_ws("; ", *checks)
 
 
+def is_good(df: DataFrame) -> Column:
+    """Whether ``bad_row_reason`` is empty, as plain comparisons that a file scan can use."""
+    good = [F.coalesce(F.trim(k) != "", F.lit(False)) for k in schemas.KEY_COLUMNS if k in df.columns]
+    good += [F.col(c).isNull() | (F.col(c) >= 0) for c in NON_NEGATIVE_COUNTS + schemas.DISTANCE_COLUMNS if c in df.columns]
+    if schemas.LABEL in df.columns:
+        y = F.col(schemas.LABEL)
+        good.append(y.isNull() | F.isnan(y) | y.between(0, 1))
+    return reduce(Column.__and__, good, F.lit(True))
+
+
 def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good rows, bad rows with a ``reason`` column)."""
-    marked = df.withColumn("_reason", bad_row_reason(df))
-    good = marked.where(F.col("_reason") == "").drop("_reason")
-    bad = marked.where(F.col("_reason") != "").withColumnRenamed("_reason", "reason")
-    return good, bad
+    return df.where(is_good(df)), df.withColumn("reason", bad_row_reason(df)).where(F.col("reason") != "")
 
 
 def latest_per_key(df: DataFrame, key: str = "Id", version: str = "ingested_at") -> DataFrame:
     """One row per ``key``: the one with the greatest ``version``, columns in input order."""
-    others = [c for c in df.columns if c not in (key, version)]
-    return (
-        df.groupBy(key)
-        .agg(F.max(F.struct(version, *others)).alias("_latest"))
-        .select(*[F.col(key) if c == key else F.col(f"_latest.{c}").alias(c) for c in df.columns])
-    )
+    newest_first = Window.partitionBy(key).orderBy(F.desc(version))
+    return df.withColumn("_version", F.row_number().over(newest_first)).where("_version = 1").drop("_version")
 
 
 def curate(df: DataFrame) -> DataFrame:
