@@ -150,6 +150,16 @@ def links(fingerprints: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_R
     return ordered.mapInArrow(lambda batches: _compare(batches, radius), "u long, v long")
 
 
+def _groups(hashed: DataFrame, radius: int) -> DataFrame:
+    """``(fp, component, component_id)`` of each distinct fingerprint in ``hashed(doc_id, fp)``."""
+    first = materialize(hashed.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    groups = connected_components(links(first, radius))
+    joined = first.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(
+        "fp", "first_id", F.coalesce("component", "fp").alias("component"))
+    named = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return joined.join(named, "component").select("fp", "component", "component_id")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``(doc_id, fp, component_id)`` for every row of ``docs``.
 
@@ -157,18 +167,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
     ``component_id`` is the least id that can be reached over links.
     """
     hashed = materialize(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fp")), "fingerprints")
-    first = materialize(hashed.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    groups = connected_components(links(first, radius))
-    joined = first.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("component"))
-    named = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return hashed.join(joined.join(named, "component").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    return hashed.join(_groups(hashed, radius), "fp").select("doc_id", "fp", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """One row of ``docs`` for each group, with all its columns: that of the id which names the group.
+    """One row of ``docs`` for each group, with all its columns: that of the least id.
 
-    Rows with a NULL id cannot name a group and are all kept.
+    A row without an id stays only where its whole group has none. Rows that
+    share an id but not their text are told apart by a hash of the text.
     """
-    chosen = near_duplicate_groups(docs, shingle_words, radius).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    text_hash = F.xxhash64("text")
+    hashed = materialize(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fp"), text_hash.alias("text_hash")), "fingerprints")
+    least = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash"))
+    chosen = hashed.join(_groups(hashed, radius), "fp").groupBy("component").agg(least.alias("least")).select("least.*")
+    # Longer than any name in use, so it cannot clash.
+    hash_name = "_".join(["text_hash", *docs.columns])
+    marked = docs.withColumn(hash_name, text_hash)
+    kept = marked.join(chosen, marked["doc_id"].eqNullSafe(chosen["doc_id"]) & (marked[hash_name] == chosen["text_hash"]), "left_semi")
+    return kept.dropDuplicates(["doc_id", hash_name]).select(docs.columns)
