@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlens import schemas
 from matchlens.jobs import common
 from matchlens.jobs.io_jobs import attach_predictions
-from matchlens.models import configs, scaling, trainers
+from matchlens.models import configs, scaling, selection, trainers
 from matchlens.models.assemble import assemble
 from matchlens.models.evaluation import mae_by_split
 from matchlens.operators import sampling
@@ -162,21 +162,15 @@ def tier_classifier(spark: SparkSession, data_dir: str, seed: int = SEED) -> Dat
     return trainers.class_probability(model, valid)
 
 
-# Candidate features for backward selection: a small pool keeps the number of fits bounded.
-SELECTION_POOL = ["kills", "walkDistance", "boosts", "heals", "damageDealt", "weaponsAcquired", "killPlace", "rideDistance"]
-
-
-def sequential_selection(spark: SparkSession, data_dir: str, seed: int = SEED, keep: int = 5) -> DataFrame:
-    """Greedy backward elimination to five features by five-fold accuracy for the superior tier."""
-    rows = assemble(common.complete(spark, data_dir), SELECTION_POOL, schemas.LABEL)
-    labelled = rows.select(
+def sequential_selection(spark: SparkSession, data_dir: str, seed: int = SEED, keep: int = 5, direction: str = "backward") -> DataFrame:
+    """Greedy selection of five of the 24 features by five-fold accuracy for the superior tier."""
+    labelled = assembled(spark, data_dir).select(
         "features",
         (F.col("label") > features.SUPERIOR_CUT).cast("double").alias("label"),
         F.pmod(sampling.seeded_hash("Id", seed), F.lit(5)).cast("int").alias("fold"),
     )
-    labelled = materialize(labelled, "selection-input")
-    steps = trainers.backward_selection(labelled, SELECTION_POOL, keep)
-    return spark.createDataFrame(steps, "step int, n_features int, removed string, accuracy double, remaining string")
+    steps = selection.select_features(materialize(labelled, "selection-input"), FEATURES, keep, direction=direction)
+    return spark.createDataFrame(steps, "step int, n_features int, changed string, accuracy double, features string")
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:

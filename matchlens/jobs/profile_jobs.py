@@ -13,6 +13,7 @@ from matchlens.operators.rows import drop_columns as drop_named, select_position
 from matchlens.operators.stats import correlation_long, population_moments
 from matchlens.schemas import DISTANCE_COLUMNS, INT_COLUMNS, LABEL, NUMERIC_COLUMNS
 from matchlens.sources.tables import read_table
+from matchlens.workspace import new_folder
 
 # Numeric player columns with the label, in table order.
 NUMERIC_WITH_LABEL = NUMERIC_COLUMNS + [LABEL]
@@ -261,8 +262,9 @@ def sentinel_violations(df: DataFrame) -> DataFrame:
 
 
 def sentinel_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated rows breaking each rating-exclusion rule, counted in one aggregation."""
-    cur = common.curated(spark, data_dir)
+    """Curated rows breaking each rating-exclusion rule, counted; the rows themselves are written beside other outputs."""
+    cur = common.curated_written(spark, data_dir)
+    sentinel_violations(cur).write.parquet(new_folder(spark, "rating-violations"))
     rules = sentinel_rules()
     one = cur.agg(*[F.count_if(holds(r)).alias(n) for n, r in rules.items()])
     return one.unpivot([], list(rules), "rule", "violations").select("rule", F.col("violations").cast("long"))
@@ -366,8 +368,10 @@ LEAGUE_COLUMNS_BY_POSITION_SQL = "SELECT gf, ga, points FROM league_table"
 
 
 def downcast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The narrowing cast chosen for each numeric curated column, with its range."""
-    return profile.downcast_plan(common.curated(spark, data_dir), NUMERIC_WITH_LABEL)
+    """The narrowing cast chosen for each numeric curated column, with its range; the cast table is written too."""
+    narrow, plan = profile.downcast(common.curated_written(spark, data_dir), NUMERIC_WITH_LABEL)
+    narrow.write.parquet(new_folder(spark, "downcast"))
+    return plan
 
 
 def _downcast_sql(c: str) -> str:

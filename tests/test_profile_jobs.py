@@ -100,3 +100,10 @@ def test_eda_report_has_every_section(spark):
     path = data_dir("odd")
     sections = {r["section"] for r in pj.eda_report(spark, path).select("section").distinct().collect()}
     assert {"table_profile", "null_counts", "match_type_counts", "corr_with_target", "sentinel_audit"} <= sections
+
+
+def test_rows_that_break_rating_rules_are_listed_once_per_rule(spark):
+    rows = [("a", 0, 0, -1), ("b", 10, 0, 5), ("c", 10, 10, -1), ("d", None, 3, 7)]
+    df = spark.createDataFrame(rows, "Id string, killPoints int, winPoints int, rankPoints int")
+    got = {(r["Id"], r["rule"]) for r in pj.sentinel_violations(df).collect()}
+    assert got == {("a", "kill_zero_rank_none"), ("a", "win_zero_rank_none"), ("b", "kill_set_rank_set"), ("d", "win_set_rank_set")}
