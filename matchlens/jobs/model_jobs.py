@@ -258,8 +258,9 @@ def train_and_submit(spark: SparkSession, data_dir: str, config_name: str = DEFA
         score_table = scoring_raw
     rows = _split(train_table.select("Id", "matchId", "groupId", *names, schemas.LABEL), seed)
     score = score_table.select("Id", "matchId", "groupId", *names).withColumn("split", F.lit("score"))
-    if config.scaling:
+    if config.scaling or config.coefficient:
         bounds = scaling.fit_minmax(rows.where(F.col("split") == "train"), names)
+    if config.scaling:
         scaling.save_bounds(spark, bounds, f"{folder}/scaler")
         rows, score = scaling.apply_minmax(rows, bounds), scaling.apply_minmax(score, bounds)
     train_rows = materialize(assemble(rows, names, schemas.LABEL, keys=["Id", "split"], fill_missing=0.0), "run-rows")
@@ -269,7 +270,8 @@ def train_and_submit(spark: SparkSession, data_dir: str, config_name: str = DEFA
     if config.importance:
         trainers.feature_importance(spark, model, names).write.parquet(f"{folder}/importance")
     if config.coefficient:
-        coefs = trainers.linear_coefficients(train_rows.where(F.col("split") == "train"), names, [False] * len(names))
+        constant = [lo is None or lo == hi for lo, hi in (bounds[c] for c in names)]
+        coefs = trainers.linear_coefficients(train_rows.where(F.col("split") == "train"), names, constant)
         trainers.top_bottom(spark, coefs).write.parquet(f"{folder}/coefficients")
     predictions = trainers.predict(model, score_rows).select("Id", F.col("prediction").alias(schemas.LABEL))
     template = read_table(spark, data_dir, "submission_template")

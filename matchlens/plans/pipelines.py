@@ -30,19 +30,14 @@ HELPER_COLUMNS = [
     "rankPoints", "winPoints", "killPoints", "teamKills", "killPlace",
 ]
 
-# Features pruned from the full tables, by suffix ("" is the raw column).
-PRUNED_BY_SUFFIX = {
-    "": ["assists", "boosts", "headshotKills", "revives", "weaponsAcquired"],
-    "_mean": ["assists", "headshotKills", "revives"],
-    "_max": ["assists", "DBNOs", "headshotKills", "swimDistance", "weaponsAcquired"],
-    "_mean_place": ["headshotKills", "swimDistance"],
-    "_max_place": ["headshotKills", "revives", "roadKills"],
-    "_per_mean_place": ["assists", "revives"],
-    "_per": ["roadKills"],
-    "_value": ["swimDistance"],
-}
-
-PRUNED_COLUMNS = [f + suffix for suffix, bases in PRUNED_BY_SUFFIX.items() for f in bases]
+# Features left out of the full tables.
+PRUNED_COLUMNS = [
+    "assists", "boosts", "headshotKills", "revives", "weaponsAcquired", "assists_mean", "headshotKills_mean",
+    "revives_mean", "assists_max", "DBNOs_max", "headshotKills_max", "swimDistance_max",
+    "weaponsAcquired_max", "headshotKills_mean_place", "swimDistance_mean_place", "headshotKills_max_place",
+    "revives_max_place", "roadKills_max_place", "assists_per_mean_place", "revives_per_mean_place",
+    "roadKills_per", "swimDistance_value",
+]
 
 # Columns of our tables that are neither features nor in the original data.
 BOOKKEEPING = ["ingested_at", "repaired", "place_repaired", "team_size"]

@@ -6,6 +6,7 @@ import math
 
 from matchlens.jobs import model_jobs as mj
 from matchlens.plans import pipelines
+from matchlens.plans.features import BEGINNER_CUT, SUPERIOR_CUT
 from matchlens.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -37,6 +38,24 @@ def test_compact_and_exploration_shapes(spark):
     assert "headshotRate" in exploration.columns and "headshotrate" not in exploration.columns
 
 
+def test_exploration_rows_by_hand(spark):
+    rows = mj.exploration_features(spark, data_dir("sf0.001")).collect()
+    assert rows
+    for r in rows:
+        assert r["totalDistance"] == r["rideDistance"] + r["walkDistance"] + r["swimDistance"]
+        assert r["headshotRate"] == (r["headshotKills"] / r["kills"] if r["kills"] else 0)
+        assert r["killStreakRate"] == (r["killStreaks"] / r["kills"] if r["kills"] else None)
+        assert (r["superior"], r["beginner"]) == (r["winPlacePerc"] > SUPERIOR_CUT, r["winPlacePerc"] < BEGINNER_CUT)
+        assert r["maxGrp_kills"] >= r["kills"]
+
+
+def test_configured_run_predicts_every_template_row(spark):
+    path = data_dir("sf0.001")
+    got = mj.train_and_submit(spark, path)
+    template = read_table(spark, path, "submission_template")
+    assert got.count() == template.count() == got.join(template, "Id", "left_semi").where("winPlacePerc IS NOT NULL").count()
+
+
 def test_forest_beats_median_baseline(spark):
     path = data_dir("sf0.001")
     rows = mj._split_assembled(spark, path)
