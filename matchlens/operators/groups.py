@@ -14,8 +14,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.functions.columns import safe_divide
-
 
 def group_stats(df: DataFrame, by: Sequence[str], stats: Mapping[str, Column]) -> DataFrame:
     """One row per group of ``by`` with the named aggregate columns."""
@@ -28,33 +26,3 @@ def with_group_stats(df: DataFrame, by: Sequence[str], stats: Mapping[str, Colum
     agg = group_stats(df, by, stats)
     joined = df.join(agg, on=by, how="left")
     return joined.select(*[F.col(c) for c in df.columns], *[F.col(n) for n in stats])
-
-
-def window_count(df: DataFrame, by: Sequence[str], out: str, of: str | None = None) -> DataFrame:
-    """Group size on every row: rows of the group, or its non-NULL values of ``of``."""
-    return with_group_stats(df, by, {out: F.count(F.col(of)) if of else F.count(F.lit(1))})
-
-
-def window_max(df: DataFrame, by: Sequence[str], of: str, out: str) -> DataFrame:
-    return with_group_stats(df, by, {out: F.max(of)})
-
-
-def window_mean(df: DataFrame, by: Sequence[str], of: str, out: str) -> DataFrame:
-    return with_group_stats(df, by, {out: F.avg(of)})
-
-
-def ratio_to_group_mean(df: DataFrame, by: Sequence[str], of: str, out: str) -> DataFrame:
-    """``of`` divided by its group mean; NULL when the mean is 0 or NULL."""
-    tmp = f"_{out}_mean"
-    return with_group_stats(df, by, {tmp: F.avg(of)}).withColumn(
-        out, safe_divide(F.col(of), F.col(tmp))
-    ).drop(tmp)
-
-
-def share_of_group_total(df: DataFrame, by: Sequence[str], of: str, out: str) -> DataFrame:
-    """``of`` divided by its group sum; 0 when the sum is 0, NULL when ``of`` is NULL."""
-    tmp = f"_{out}_sum"
-    share = F.when(F.col(of).isNull(), F.lit(None).cast("double")).otherwise(
-        F.coalesce(safe_divide(F.col(of), F.col(tmp)), F.lit(0.0))
-    )
-    return with_group_stats(df, by, {tmp: F.sum(of)}).withColumn(out, share).drop(tmp)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchlens.functions.columns import holds, is_missing
+from matchlens.functions.columns import is_missing
 
 
 def select_positions(df: DataFrame, positions: Sequence[int]) -> DataFrame:
@@ -55,17 +55,6 @@ def filter_isin(df: DataFrame, column: str, values: Sequence) -> DataFrame:
     return df.where(F.col(column).isin(list(values)))
 
 
-def drop_where(df: DataFrame, cond: Column) -> DataFrame:
-    """Delete rows where ``cond`` holds; a missing operand keeps the row."""
-    return df.where(~holds(cond))
-
-
-def assign_where(df: DataFrame, cond: Column, values: Mapping[str, Column]) -> DataFrame:
-    """Set columns to new values on rows where ``cond`` holds, in one projection."""
-    c = holds(cond)
-    return df.withColumns({k: F.when(c, v).otherwise(F.col(k)) for k, v in values.items()})
-
-
 def fill_non_finite(df: DataFrame, columns: Sequence[str], value: float = 0) -> DataFrame:
     """NULL, and in floating-point columns NaN and +-Infinity, become ``value``."""
     out = {}

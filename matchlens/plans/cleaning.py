@@ -96,10 +96,6 @@ def drop_impossible_matches(df: DataFrame, match: str = "matchId") -> DataFrame:
     return sized.where(holds(F.col("num") > F.col("max")))
 
 
-def with_match_size(df: DataFrame, match: str = "matchId", out: str = "num") -> DataFrame:
-    return with_group_stats(df, [match], {out: F.count(F.lit(1))})
-
-
 def team_count_gap(df: DataFrame) -> DataFrame:
     """Expected team counts ``numDuo``, ``numSquad`` and the ``Gap`` to ``numGroups``.
 
@@ -159,8 +155,3 @@ def repair_place_gap(df: DataFrame) -> DataFrame:
 def repaired_rows(kept: DataFrame) -> DataFrame:
     """Flags, gap and both repairs over the kept rows of a cleaned table."""
     return repair_place_gap(repair_team_counts(team_count_gap(match_type_flags(kept))))
-
-
-def cleaned_rows(curated: DataFrame) -> DataFrame:
-    """Curated rows through completeness, outlier removal and the match filter."""
-    return drop_impossible_matches(remove_outliers(complete_rows(curated)))

@@ -266,14 +266,6 @@ def with_team_family(
     )
 
 
-def per_expressions(bases: Sequence[str]) -> dict[str, Column]:
-    """Final ``f_per`` of each base: ``f`` over its match mean, or its step-4 override."""
-    out = {}
-    for f in bases:
-        out[f"{f}_per"] = safe_divide(F.col(f), _divisor(f))
-    return out
-
-
 def family_long(df: DataFrame, bases: Sequence[str] = FAMILY_BASES, **rank_options) -> DataFrame:
     """Long form of the team family: one row per (Id, feature).
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from matchlens import schemas
 from matchlens.functions.columns import nan_to_null, safe_divide
 from matchlens.operators.groups import with_group_stats
-from matchlens.operators.rows import drop_columns, drop_missing, fill_non_finite
+from matchlens.operators.rows import drop_missing, fill_non_finite
 from matchlens.plans import cleaning, features
 from matchlens.plans.features import FAMILY_BASES, MATCH, TEAM
 from matchlens.workspace import materialize
@@ -215,8 +215,3 @@ def exploration_features(curated: DataFrame) -> DataFrame:
     )
     rows = features.skill_tiers(rows)
     return rows.select(*exploration_feature_names())
-
-
-def drop_for_modelling(df: DataFrame, names: list[str]) -> DataFrame:
-    """Remove named columns, failing on an unknown name."""
-    return drop_columns(df, names)

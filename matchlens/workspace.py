@@ -36,16 +36,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df):
-    """Materialise a DataFrame reliably and return it without its lineage.
-
-    Uses ``checkpoint()``, which writes to the shared checkpoint folder, so the
-    result survives the loss of any executor.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def materialize(df, purpose: str):
     """Write ``df`` as Parquet to a fresh folder under the shared root and read it back.
 
