@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Estimator
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,11 +127,13 @@ def predict_batch(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
 
 
 def fit_and_evaluate(spark: SparkSession, data_dir: str, seed: int = SEED, is_expm1: bool = False,
-                     params: dict | None = None) -> DataFrame:
-    """Fit a regressor (a forest by default), optionally on log(1 + label), and report MAE per split."""
+                     regressor: Estimator | None = None) -> DataFrame:
+    """Fit any ``pyspark.ml`` regressor (a forest by default), optionally on log(1 + label), and report MAE per split."""
     rows, train, _ = _train_valid(spark, data_dir, seed)
     fit_rows = train.withColumn("label", F.log1p("label")) if is_expm1 else train
-    model = trainers.fit_forest(fit_rows, params or {"numTrees": 20, "maxDepth": 8, "seed": seed})
+    regressor = regressor or RandomForestRegressor(numTrees=20, maxDepth=8, seed=seed)
+    columns = {regressor.featuresCol: "vector", regressor.labelCol: "label", regressor.predictionCol: "prediction"}
+    model = regressor.fit(trainers._vectors(fit_rows), columns)
     scored = model.transform(trainers._vectors(rows))
     if is_expm1:
         scored = scored.withColumn("prediction", F.expm1("prediction"))

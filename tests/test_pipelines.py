@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import math
 
+import pytest
+from pyspark.ml.regression import LinearRegression
+
 from matchlens.jobs import model_jobs as mj
 from matchlens.plans import pipelines
 from matchlens.plans.features import BEGINNER_CUT, SUPERIOR_CUT
@@ -97,3 +100,9 @@ def test_tier_classifier_beats_majority_class(spark):
     accuracy = sum(r["y"] == r["predicted"] for r in joined) / len(joined)
     share = sum(r["y"] for r in joined) / len(joined)
     assert accuracy >= max(share, 1 - share)
+
+
+@pytest.mark.parametrize("is_expm1", [False, True])
+def test_any_regressor_can_be_evaluated(spark, is_expm1):
+    got = mj.fit_and_evaluate(spark, data_dir("sf0.001"), is_expm1=is_expm1, regressor=LinearRegression(predictionCol="p"))
+    assert {r["split"]: 0 < r["mae"] < 0.2 for r in got.collect()} == {"train": True, "valid": True}
