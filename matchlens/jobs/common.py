@@ -58,7 +58,7 @@ def repaired(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB SQL for the shared stages, used as common table expressions.
-CURATED_ROWS_SQL = """
+GOOD_ROWS_SQL = """
 SELECT * FROM match_players
 WHERE NOT (
     Id IS NULL OR trim(Id) = '' OR groupId IS NULL OR trim(groupId) = ''
@@ -73,6 +73,10 @@ WHERE NOT (
     OR coalesce(walkDistance < 0, false)
     OR coalesce(NOT isnan(winPlacePerc) AND (winPlacePerc < 0 OR winPlacePerc > 1), false)
 )
+"""
+
+CURATED_ROWS_SQL = f"""
+{GOOD_ROWS_SQL}
 QUALIFY row_number() OVER (PARTITION BY Id ORDER BY ingested_at DESC) = 1
 """
 

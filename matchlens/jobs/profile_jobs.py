@@ -11,6 +11,7 @@ from matchlens.jobs.common import CURATED_ROWS_SQL, PLAYER_COLUMNS
 from matchlens.operators import profile
 from matchlens.operators.rows import drop_columns as drop_named, select_positions
 from matchlens.operators.stats import correlation_long, population_moments
+from matchlens.plans.audits import sentinel_rules
 from matchlens.schemas import DISTANCE_COLUMNS, INT_COLUMNS, LABEL, NUMERIC_COLUMNS
 from matchlens.sources.tables import read_table
 from matchlens.workspace import new_folder
@@ -244,17 +245,6 @@ LEAGUE_MOMENTS_SQL = "WITH l AS (SELECT DISTINCT * FROM league_table)\n" + "\nUN
 )
 
 
-def sentinel_rules() -> dict[str, Column]:
-    """Rules that break the mutual exclusion of the old and new rating systems."""
-    c = F.col
-    return {
-        "kill_zero_rank_none": (c("killPoints") == 0) & (c("rankPoints") == -1),
-        "win_zero_rank_none": (c("winPoints") == 0) & (c("rankPoints") == -1),
-        "kill_set_rank_set": (c("killPoints") != 0) & (c("rankPoints") > 0),
-        "win_set_rank_set": (c("winPoints") != 0) & (c("rankPoints") > 0),
-    }
-
-
 def sentinel_violations(df: DataFrame) -> DataFrame:
     """The rows breaking each rule, with the rule name; a row may appear once per rule."""
     names = F.array_compact(F.array(*[F.when(holds(r), F.lit(n)) for n, r in sentinel_rules().items()]))

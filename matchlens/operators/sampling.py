@@ -105,3 +105,22 @@ def split_by_key(
         joined = df.join(valid, on=row_key, how="left")
     label = F.when(F.col("_valid"), F.lit("valid")).otherwise(F.lit("train"))
     return joined.withColumn(out, label).drop("_valid").select(*df.columns, out)
+
+
+def balanced_folds(df: DataFrame, seed: int, key: str = "matchId", folds: int = 5, out: str = "fold") -> DataFrame:
+    """Add ``out``, a fold from 1 to ``folds``; each ``key`` lies in one fold whole.
+
+    Keys are numbered in the order of their seeded hashes and dealt out in
+    turn, so the numbers of keys in two folds differ by at most one.
+    """
+    h = seeded_hash(key, seed)
+    keys = df.select(key).distinct().withColumns({"_h": h, "_b": _bucket(h)})
+    # At most HASH_BUCKETS rows are ordered in one task, whatever the data size.
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = keys.groupBy("_b").agg(F.count(F.lit(1)).alias("_c"))
+    starts = sizes.select("_b", F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_start"))
+    inside = F.row_number().over(Window.partitionBy("_b").orderBy("_h", key))
+    dealt = keys.withColumn("_n", inside).join(starts, "_b").select(
+        key, (F.pmod(F.col("_start") + F.col("_n"), F.lit(folds)) + 1).cast("int").alias(out)
+    )
+    return df.join(dealt, key).select(*df.columns, out)

@@ -7,9 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.functions.columns import holds
+from matchlens import schemas
+from matchlens.functions.columns import holds, is_missing
 from matchlens.operators.stats import condition_share, tail_counts
-from matchlens.plans import cleaning
+from matchlens.plans import cleaning, features
 
 REPAIRS = ["other", "duo", "squad", "place"]
 
@@ -99,3 +100,62 @@ def match_quality(curated: DataFrame, complete: DataFrame, no_outliers: DataFram
         ((F.coalesce("no_outliers", zero) > 0) & (F.coalesce("possible", zero) == 0)).alias("impossible"),
         F.coalesce("repaired_rows", zero).alias("repaired_rows"),
     )
+
+
+def prediction_errors(players: DataFrame, prediction: str = "prediction") -> DataFrame:
+    """Errors of predictions by game mode, map size, team size and skill tier, and over all rows.
+
+    ``players`` holds whole teams; rows without a label or prediction count
+    for the team size only.
+    """
+    label = F.col(schemas.LABEL)
+    sized = features.with_team_size(
+        features.map_size_flag(players).select("matchId", "groupId", "matchType", "map", schemas.LABEL, prediction)
+    )
+    mode = F.lit("other")
+    for name in ("squad", "duo", "solo"):
+        mode = F.when(F.col("matchType").contains(name), name).otherwise(mode)
+    tier = F.when(label > features.SUPERIOR_CUT, "superior").when(label < features.BEGINNER_CUT, "beginner").otherwise("middle")
+    segments = {
+        "all": F.lit("all"),
+        "mode": mode,
+        "map": F.coalesce(F.col("map").cast("string"), F.lit("unknown")),
+        "team_size": F.col("team_size").cast("string"),
+        "tier": tier,
+    }
+    cells = [F.struct(F.lit(g).alias("grouping"), s.alias("segment")) for g, s in segments.items()]
+    error = label - F.col(prediction)
+    return (
+        sized.where(~is_missing(label) & ~is_missing(prediction))
+        .select(F.inline(F.array(*cells)), schemas.LABEL, prediction)
+        .groupBy("grouping", "segment")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+            F.avg(label).alias("mean_label"),
+            F.avg(prediction).alias("mean_prediction"),
+        )
+    )
+
+
+def rating_outcomes(standard: DataFrame, width: int = 100) -> DataFrame:
+    """Finishing places and combat means per band of the newer rating, ``width`` points wide.
+
+    Quartiles are exact: labels have four decimals, so each band keeps at most 10,001 counters.
+    """
+    label = F.col(schemas.LABEL)
+    band = (F.floor(F.col("rankPoints") / width) * width).cast("int")
+    quartiles = F.percentile(label, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    means = [F.avg(c).alias(f"mean_{c}") for c in ("kills", "killStreaks", "damageDealt", "longestKill")]
+    rated = standard.where("rankPoints > 0").groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("players"),
+        F.count_if(label == 1).alias("wins"),
+        F.avg(label).alias("mean_place"),
+        quartiles.alias("q"),
+        *means,
+    )
+    return rated.select(
+        "band", "players", "wins", "mean_place", *[F.col("q")[i].alias(f"q{n}_place") for i, n in enumerate((25, 50, 75))],
+        "mean_kills", "mean_killStreaks", "mean_damageDealt", "mean_longestKill",
+    )
