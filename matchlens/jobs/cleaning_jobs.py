@@ -215,14 +215,7 @@ FROM ({GAP_ROWS_SQL}) g WHERE duo = 0 AND squad = 0
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and matches left after each cleaning stage."""
-    stages = {
-        "raw": common.raw(spark, data_dir),
-        "curated": common.curated(spark, data_dir),
-        "complete": common.complete(spark, data_dir),
-        "no_outliers": common.no_outliers(spark, data_dir),
-        "possible": common.kept(spark, data_dir),
-    }
-    return reports.stage_counts(stages)
+    return reports.cleaning_funnel(common.raw(spark, data_dir), common.curated(spark, data_dir))
 
 
 CLEANING_FUNNEL_SQL = f"""
@@ -236,12 +229,7 @@ UNION ALL SELECT 'possible', count(*), count(DISTINCT matchId) FROM ({KEPT_ROWS_
 
 def match_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per match: rows surviving each stage, impossibility and repaired rows."""
-    return reports.match_quality(
-        curated=common.curated(spark, data_dir),
-        complete=common.complete(spark, data_dir),
-        no_outliers=common.no_outliers(spark, data_dir),
-        repaired=common.repaired(spark, data_dir),
-    )
+    return reports.match_quality(common.curated_written(spark, data_dir))
 
 
 MATCH_QUALITY_REPORT_SQL = f"""

@@ -97,28 +97,28 @@ def _train_valid(spark: SparkSession, data_dir: str, seed: int = SEED, mode: str
 def boosted_regression(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Squared-loss boosted trees (1,000 of depth 6) fitted on training rows; predictions for validation rows."""
     _, train, valid = _train_valid(spark, data_dir, seed)
-    model = trainers.fit_gbt(train, trainers.BOOSTED_PRESET, data_key=f"{data_dir}|{seed}|raw")
+    model = trainers.fit_gbt(train, trainers.BOOSTED_PRESET)
     return trainers.predict(model, valid)
 
 
 def boosted_early_stopping(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Absolute-error boosting with patience ten; train and validation error per round."""
     _, train, valid = _train_valid(spark, data_dir, seed)
-    _, curve, _ = trainers.fit_early_stopping(train, valid, data_key=f"{data_dir}|{seed}|raw")
+    _, curve, _ = trainers.fit_early_stopping(train, valid)
     return trainers.curve_table(spark, curve)
 
 
 def forest_regression(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """A random forest of five depth-3 trees; predictions for validation rows."""
     _, train, valid = _train_valid(spark, data_dir, seed)
-    model = trainers.fit_forest(train, trainers.FOREST_PRESET, data_key=f"{data_dir}|{seed}|raw")
+    model = trainers.fit_forest(train, trainers.FOREST_PRESET)
     return trainers.predict(model, valid)
 
 
 def predict_batch(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Predictions of the boosted model for training, validation and scoring rows."""
     rows, train, _ = _train_valid(spark, data_dir, seed)
-    model = trainers.fit_gbt(train, trainers.BOOSTED_PRESET, data_key=f"{data_dir}|{seed}|raw")
+    model = trainers.fit_gbt(train, trainers.BOOSTED_PRESET)
     scoring = assemble(read_table(spark, data_dir, "scoring_players"), FEATURES, None, keys=["Id"], fill_missing=0.0)
     scored = trainers.predict(model, rows, ("Id", "split")).unionByName(
         trainers.predict(model, scoring.withColumn("split", F.lit("score")), ("Id", "split"))
@@ -143,7 +143,7 @@ def fit_and_evaluate(spark: SparkSession, data_dir: str, seed: int = SEED, is_ex
 def feature_importance(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Gain share and split count per feature of the early-stopping boosted model."""
     _, train, valid = _train_valid(spark, data_dir, seed)
-    model, _, _ = trainers.fit_early_stopping(train, valid, data_key=f"{data_dir}|{seed}|raw")
+    model, _, _ = trainers.fit_early_stopping(train, valid)
     return trainers.feature_importance(spark, model, FEATURES)
 
 
@@ -211,7 +211,7 @@ def compact_boosted_run(spark: SparkSession, data_dir: str, seed: int = SEED) ->
     rows = _split(assemble(table, names, schemas.LABEL), seed, mode="row")
     rows = materialize(rows, "compact-split")
     train, valid = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "valid")
-    model, _, _ = trainers.fit_early_stopping(train, valid, data_key=f"{data_dir}|{seed}|compact")
+    model, _, _ = trainers.fit_early_stopping(train, valid)
     trainers.feature_importance(spark, model, names).write.parquet(f"{folder}/importance")
     return mae_by_split(model.transform(trainers._vectors(rows)))
 

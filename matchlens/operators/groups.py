@@ -20,9 +20,16 @@ def group_stats(df: DataFrame, by: Sequence[str], stats: Mapping[str, Column]) -
     return df.groupBy(*by).agg(*[c.alias(n) for n, c in stats.items()])
 
 
-def with_group_stats(df: DataFrame, by: Sequence[str], stats: Mapping[str, Column]) -> DataFrame:
-    """``df`` with each named aggregate of its group appended to every row."""
-    by = list(by)
+def with_group_stats(df: DataFrame, by: Sequence[str], stats: Mapping[str, Column],
+                     spread: Sequence[str] = ()) -> DataFrame:
+    """``df`` with each named aggregate of its group appended to every row.
+
+    ``spread`` names finer keys, such as the teams of a match. The statistics
+    are then joined by ``by`` and ``spread`` together, so that one huge group
+    is spread over many tasks, here and in later groupings by these keys.
+    """
     agg = group_stats(df, by, stats)
-    joined = df.join(agg, on=by, how="left")
+    if spread:
+        agg = df.select(*by, *spread).distinct().join(agg, on=list(by))
+    joined = df.join(agg, on=[*by, *spread], how="left")
     return joined.select(*[F.col(c) for c in df.columns], *[F.col(n) for n in stats])

@@ -90,9 +90,9 @@ def match_type_flags(df: DataFrame, column: str = "matchType") -> DataFrame:
     return df.withColumns({k: flag(contains_any(column, v)) for k, v in MODE_SUBSTRINGS.items()})
 
 
-def drop_impossible_matches(df: DataFrame, match: str = "matchId") -> DataFrame:
+def drop_impossible_matches(df: DataFrame, match: str = "matchId", team: str = "groupId") -> DataFrame:
     """Keep a match only when its row count ``num`` exceeds its highest kills ``max``."""
-    sized = with_group_stats(df, [match], {"num": F.count(F.lit(1)), "max": F.max("kills")})
+    sized = with_group_stats(df, [match], {"num": F.count(F.lit(1)), "max": F.max("kills")}, spread=[team])
     return sized.where(holds(F.col("num") > F.col("max")))
 
 

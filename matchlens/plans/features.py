@@ -133,7 +133,7 @@ def skill_tiers(df: DataFrame, superior_cut: float = SUPERIOR_CUT, beginner_cut:
 
 def group_context(df: DataFrame) -> DataFrame:
     """Match size, team size and team mean and maximum kills on every row."""
-    sized = with_group_stats(df, [MATCH], {"match_size": F.count(F.lit(1))})
+    sized = with_group_stats(df, [MATCH], {"match_size": F.count(F.lit(1))}, spread=[TEAM])
     return with_group_stats(
         sized,
         [MATCH, TEAM],

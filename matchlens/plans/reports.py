@@ -2,31 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens import schemas
 from matchlens.functions.columns import holds, is_missing
+from matchlens.operators.rows import any_missing
 from matchlens.operators.stats import condition_share, tail_counts
 from matchlens.plans import cleaning, features
 
 REPAIRS = ["other", "duo", "squad", "place"]
 
 
-def stage_counts(stages: Mapping[str, DataFrame], match: str = "matchId") -> DataFrame:
-    """One row per stage with ``rows`` and distinct ``matches``."""
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(match).alias("matches")).select(
-            F.lit(name).alias("stage"), "rows", "matches"
-        )
-        for name, df in stages.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def match_stages(curated: DataFrame) -> DataFrame:
+    """Per match, its rows at each cleaning stage and the highest kills after outlier removal."""
+    whole = ~any_missing(curated)
+    clean = whole & ~cleaning.any_outlier()
+    stages = cleaning.with_totals(curated).groupBy("matchId").agg(
+        F.count(F.lit(1)).alias("curated"),
+        F.count_if(whole).alias("complete"),
+        F.count_if(clean).alias("no_outliers"),
+        F.max(F.when(clean, F.col("kills"))).alias("max_kills"),
+    )
+    possible = F.when(F.col("no_outliers") > F.col("max_kills"), F.col("no_outliers")).otherwise(0)
+    return stages.withColumn("possible", possible.cast("long"))
+
+
+def cleaning_funnel(raw: DataFrame, curated: DataFrame) -> DataFrame:
+    """Rows and distinct matches left after each cleaning stage; one pass over each table."""
+    names = ["curated", "complete", "no_outliers", "possible"]
+    totals = match_stages(curated).agg(
+        *[F.struct(F.lit(c).alias("stage"), F.coalesce(F.sum(c), F.lit(0)).alias("rows"), F.count_if(F.col(c) > 0).alias("matches")).alias(c) for c in names]
+    )
+    loaded = raw.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("matchId").alias("matches"))
+    return loaded.select(F.lit("raw").alias("stage"), "rows", "matches").unionByName(totals.select(F.inline(F.array(*names))))
 
 
 def repair_audit(repaired: DataFrame) -> DataFrame:
@@ -76,29 +85,16 @@ def non_team_gap_share(gap_rows: DataFrame) -> DataFrame:
     )
 
 
-def match_quality(curated: DataFrame, complete: DataFrame, no_outliers: DataFrame, repaired: DataFrame) -> DataFrame:
+def match_quality(curated: DataFrame) -> DataFrame:
     """Per match: rows at each stage, highest kills after outlier removal,
     whether it was dropped as impossible, and its repaired rows."""
-    c = curated.groupBy("matchId").agg(F.count(F.lit(1)).alias("curated"))
-    k = complete.groupBy("matchId").agg(F.count(F.lit(1)).alias("complete"))
-    o = no_outliers.groupBy("matchId").agg(
-        F.count(F.lit(1)).alias("no_outliers"), F.max("kills").alias("max_kills")
-    )
-    p = repaired.groupBy("matchId").agg(
-        F.count(F.lit(1)).alias("possible"),
-        F.count_if(F.col("repaired").isNotNull() | holds(F.col("place_repaired"))).alias("repaired_rows"),
-    )
-    j = c.join(k, "matchId", "left").join(o, "matchId", "left").join(p, "matchId", "left")
-    zero = F.lit(0).cast("long")
-    return j.select(
-        "matchId",
-        "curated",
-        F.coalesce("complete", zero).alias("complete"),
-        F.coalesce("no_outliers", zero).alias("no_outliers"),
-        F.coalesce("possible", zero).alias("possible"),
-        "max_kills",
-        ((F.coalesce("no_outliers", zero) > 0) & (F.coalesce("possible", zero) == 0)).alias("impossible"),
-        F.coalesce("repaired_rows", zero).alias("repaired_rows"),
+    kept = cleaning.drop_impossible_matches(cleaning.remove_outliers(cleaning.complete_rows(curated)))
+    changed = F.col("repaired").isNotNull() | holds(F.col("place_repaired"))
+    repaired = cleaning.repaired_rows(kept).where(changed).groupBy("matchId").agg(F.count(F.lit(1)).alias("repaired_rows"))
+    return match_stages(curated).join(repaired, "matchId", "left").select(
+        "matchId", "curated", "complete", "no_outliers", "possible", "max_kills",
+        ((F.col("no_outliers") > 0) & (F.col("possible") == 0)).alias("impossible"),
+        F.coalesce("repaired_rows", F.lit(0)).cast("long").alias("repaired_rows"),
     )
 
 

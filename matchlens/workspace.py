@@ -36,14 +36,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _delete_at_end(spark: SparkSession, path: str) -> None:
+    """Have Hadoop delete a folder written by this application when its driver exits."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def materialize(df, purpose: str):
     """Write ``df`` as Parquet to a fresh folder under the shared root and read it back.
 
     Cuts the lineage (and with it the optimizer's work on long plans) while
     keeping a file scan that prunes columns, pushes filters and gives
-    adaptive execution real sizes. The folder survives executor loss.
+    adaptive execution real sizes. The folder survives executor loss and is
+    deleted when the application ends.
     """
     spark = df.sparkSession
     path = new_folder(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
+    _delete_at_end(spark, path)
     return spark.read.schema(df.schema).parquet(path)
