@@ -179,7 +179,7 @@ def sequential_selection(spark: SparkSession, data_dir: str, seed: int = SEED, k
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full training table: keys, 156 features and the label."""
-    return pipelines.training_features(common.curated(spark, data_dir))
+    return pipelines.training_features(common.curated_written(spark, data_dir))
 
 
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +189,7 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compact training table: keys, 43 features and the label."""
-    return pipelines.compact_features(common.curated(spark, data_dir))
+    return pipelines.compact_features(common.curated_written(spark, data_dir))
 
 
 def exploration_features(spark: SparkSession, data_dir: str) -> DataFrame:
