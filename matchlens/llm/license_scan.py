@@ -1,8 +1,10 @@
 """Find licence notices in texts by word-pair overlap with known notices.
 
-Lines, blocks between blank lines and the whole text are compared with each
-template by the Dice coefficient over distinct pairs of neighbouring words, after
-case, punctuation and layout are removed. Two texts whose numbers of pairs differ
+Lines, sentences, blocks between blank lines and the whole text are compared with
+each template by the Dice coefficient over distinct pairs of neighbouring words,
+after case, punctuation and layout are removed. So are windows as long as a
+template, laid around its telling words, which find notices inside other text.
+Where matches overlap, the best one counts. Two texts whose numbers of pairs differ
 too much cannot reach the threshold, so most passages are compared with few
 templates or none.
 
@@ -29,9 +31,10 @@ COMMON = {"a", "an", "and", "any", "be", "by", "can", "for", "in", "is", "it", "
 
 @dataclass(frozen=True)
 class Template:
-    """A notice as its distinct word pairs."""
+    """A notice as its words and their distinct pairs."""
 
     license: str
+    words: tuple[str, ...]
     pairs: tuple[str, ...]
 
     def sizes(self, min_dice: float) -> tuple[int, int]:
@@ -45,7 +48,7 @@ def templates(texts: dict[str, list[str]]) -> list[Template]:
     for name, notices in texts.items():
         for notice in notices:
             words = re.findall(r"[^\W_]+", notice.lower())
-            out.append(Template(name, tuple(dict.fromkeys(f"{a} {b}" for a, b in zip(words, words[1:])))))
+            out.append(Template(name, tuple(words), tuple(dict.fromkeys(f"{a} {b}" for a, b in zip(words, words[1:])))))
     return out
 
 
@@ -68,6 +71,11 @@ def signal_words(known: list[Template], min_dice: float) -> list[str]:
     return sorted(chosen)
 
 
+def anchors(known: list[Template], signals: list[str]) -> list[tuple[str, int, int]]:
+    """``(word, offset, length)``: where each telling word first stands in a template, and how many words that has."""
+    return sorted({(w, t.words.index(w), len(t.words)) for t in known for w in signals if w in t.words})
+
+
 def _signed_hash(pair: str) -> int:
     """What Spark's ``xxhash64`` gives for a string."""
     return int.from_bytes(xxhash.xxh64_digest(pair.encode(), 42), "big", signed=True)
@@ -78,26 +86,67 @@ def plain_text(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
 
 
-def passages(plain: Column) -> Column:
-    """Lines, blocks and whole of a ``plain_text`` column, without repetition."""
+def passages(text: Column, plain: Column) -> Column:
+    """Lines, sentences, blocks and whole of a text and its ``plain_text``, without repetition."""
     plain = F.regexp_replace(plain, r" ?\n ?", "\n")
-    flat = lambda parts: F.transform(parts, lambda x: F.trim(F.translate(x, "\n", " ")))
-    return F.array_distinct(F.concat(flat(F.split(plain, "\n")), flat(F.split(plain, r"\n\n+")), flat(F.array(plain))))
+    flat = lambda parts: F.transform(parts, lambda x: F.trim(F.regexp_replace(x, r"[ \n]+", " ")))
+    sentences = F.transform(F.split(text, r"(?<=[.!?;:])\s+|\n\s*\n"), plain_text)
+    return F.array_distinct(F.concat(
+        flat(F.split(plain, "\n")), flat(sentences), flat(F.split(plain, r"\n\n+")), flat(F.array(plain))))
+
+
+def windows(words: Column, places: list[tuple[str, int, int]]) -> Column:
+    """``(first, last)`` positions, from 1, of the windows that ``anchors`` lay over an array of words."""
+    by_word: dict[str, list[Column]] = {}
+    for word, offset, length in places:
+        by_word.setdefault(word, []).append(F.struct(F.lit(offset).alias("offset"), F.lit(length).alias("length")))
+    known = F.create_map(*[x for word, spans in by_word.items() for x in (F.lit(word), F.array(*spans))])
+    telling = F.array(*map(F.lit, by_word))
+    hits = F.filter(F.transform(words, lambda w, i: F.when(F.array_contains(telling, w), F.struct(w.alias("word"), i.alias("at")))), lambda h: h.isNotNull())
+    laid = F.transform(hits, lambda h: F.transform(known[h["word"]], lambda a: F.struct(
+        F.greatest(h["at"] - a["offset"] + 1, F.lit(1)).alias("first"), (h["at"] - a["offset"] + a["length"]).alias("last"))))
+    return F.array_distinct(F.flatten(laid))
+
+
+def best_by_place(matches: Column) -> Column:
+    """The matches of a text, best first, without those that overlap a better one.
+
+    A match of another licence gives way only to a strictly better one that is at
+    least half as long.
+    """
+
+    def beaten(x: Column, y: Column) -> Column:
+        inside = y["passage"].contains(x["passage"]) | x["passage"].contains(y["passage"])
+        overlap = inside | F.coalesce((x["first"] <= y["last"]) & (y["first"] <= x["last"]), F.lit(False))
+        better = (y["dice"] > x["dice"]) & (2 * F.length(y["passage"]) >= F.length(x["passage"]))
+        return overlap & ((x["license"] == y["license"]) | better)
+
+    ordered = F.reverse(F.array_sort(matches))
+    return F.aggregate(ordered, F.slice(ordered, 1, 0), lambda kept, x: F.when(F.exists(kept, lambda y: beaten(x, y)), kept).otherwise(F.concat(kept, F.array(x))))
 
 
 def license_notices(docs: DataFrame, texts: dict[str, list[str]] = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
     """``(doc_id, license, dice, n_passages, passage)`` for each licence that a document mentions.
 
-    ``passage`` is the best match in normalised form, ``dice`` its coefficient.
+    ``passage`` is the best match in normalised form, ``dice`` its coefficient,
+    ``n_passages`` the number of different matches that do not overlap.
     """
     known = templates(texts)
     bounds = [t.sizes(min_dice) for t in known]
     least = min(b[0] for b in bounds)
     n_words = F.length("passage") - F.length(F.translate("passage", " ", "")) + 1
-    signals = F.array(*map(F.lit, signal_words(known, min_dice)))
+    telling = signal_words(known, min_dice)
+    signals = F.array(*map(F.lit, telling))
     # Most documents have none of the telling words and are dropped before they are cut up.
-    likely = docs.select("doc_id", plain_text(F.col("text")).alias("plain")).where(F.arrays_overlap(F.split(F.translate("plain", "\n", " "), " "), signals))
-    found = likely.select("doc_id", F.explode(passages(F.col("plain"))).alias("passage")).where(n_words > least)
+    likely = (
+        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", plain_text(F.col("text")).alias("plain"))
+        .withColumn("words", F.split(F.trim(F.regexp_replace("plain", r"[ \n]+", " ")), " ")).where(F.arrays_overlap("words", signals))
+    )
+    whole = F.transform(passages(F.col("text"), F.col("plain")), lambda p: F.struct(
+        p.alias("passage"), F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last")))
+    inside = F.transform(windows(F.col("words"), anchors(known, telling)), lambda w: F.struct(
+        F.array_join(F.slice("words", w["first"], w["last"] - w["first"] + 1), " ").alias("passage"), w["first"].alias("first"), w["last"].alias("last")))
+    found = likely.select("row", "doc_id", F.inline(F.concat(whole, inside))).where(n_words > least)
     # A single constant, rather than an expression for each template, keeps the plan small.
     constant = F.array(*[
         F.struct(F.lit(t.license).alias("license"), F.lit(low).alias("least"), F.lit(high).alias("most"),
@@ -115,7 +164,10 @@ def license_notices(docs: DataFrame, texts: dict[str, list[str]] = TEMPLATES, mi
 
     # The pairs are bound to a lambda variable, so that they are computed once for all templates.
     best = F.explode(F.flatten(F.transform(F.array(pairs), matches)))
-    return (
-        found.select("doc_id", "passage", best.alias("best")).groupBy("doc_id", "best.license")
-        .agg(F.max("best.dice").alias("dice"), F.countDistinct("passage").alias("n_passages"), F.max_by("passage", F.struct("best.dice", "passage")).alias("passage"))
+    match = F.struct("best.dice", F.length("passage").alias("length"), "passage", "best.license", "first", "last")
+    placed = (
+        found.select("row", "doc_id", "passage", "first", "last", best.alias("best")).groupBy("row", "doc_id")
+        .agg(F.collect_set(match).alias("matches")).select("doc_id", F.inline(best_by_place(F.col("matches"))))
     )
+    return placed.groupBy("doc_id", "license").agg(
+        F.max("dice").alias("dice"), F.countDistinct("passage").alias("n_passages"), F.max_by("passage", F.struct("dice", "passage")).alias("passage"))
