@@ -111,11 +111,11 @@ def shuffled_index(index: Column, n: Column, key: Column, rounds: int = SHUFFLE_
     return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), index, swap_or_not)
 
 
-def packed_sources(docs: DataFrame, sources: DataFrame, block_words: int, part_rows: int) -> tuple[DataFrame, DataFrame]:
+def packed_sources(docs: DataFrame, sources: DataFrame, block_words: int, part_rows: int, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """The span of each document in the blocks of its source, and the number of blocks of each source."""
     placed = (
         docs.join(sources, docs["source"].eqNullSafe(sources["source"]))
-        .select("row", "doc_id", "size", "source_size", "target", "number",
+        .select("row", "doc_id", "size", "source_size", "target", "number", *keep,
                 F.pmod(F.xxhash64("doc_id", "size"), F.ceil(F.col("source_rows") / part_rows)).alias("part"))
     )
     order = Window.partitionBy("number", "part").orderBy(F.xxhash64("doc_id"), "doc_id", "size", "row")
@@ -128,16 +128,17 @@ def packed_sources(docs: DataFrame, sources: DataFrame, block_words: int, part_r
 
 def drawn_pieces(
     docs: DataFrame, weights=WEIGHTS, share: float = SHARE, max_repeats: int = MAX_REPEATS,
-    block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, part_rows: int = PART_ROWS, seed: int = 1,
+    block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, part_rows: int = PART_ROWS, seed: int = 1, keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Each document cut at block borders, with how often the mix uses each piece.
 
     ``(row, doc_id, size, source_size, target, piece_start, piece_words, uses)``;
     a document without words has one piece of no words. ``row`` tells rows apart.
+    The columns of ``docs`` named in ``keep`` follow.
     """
-    sizes = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    sizes = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"), *keep), "sizes")
     sources = materialize(source_targets(sizes, weights, share, max_repeats), "source-targets")
-    spans, blocks = packed_sources(sizes, sources, block_words, part_rows)
+    spans, blocks = packed_sources(sizes, sources, block_words, part_rows, keep)
     slots = (
         shard_counts(sources, block_words, shard_blocks, seed).where("slots > 0").join(blocks, "number")
         .select("number", "n_blocks", "first_slot", (F.col("first_slot") + F.col("slots") - 1).alias("last_slot"))
@@ -155,9 +156,9 @@ def drawn_pieces(
     low, high = F.greatest("start", F.col("in_part") * block_words), F.least(F.col("start") + F.col("size"), (F.col("in_part") + 1) * block_words)
     pieces = spans.withColumn("in_part", F.explode(F.sequence(first, last))).select(
         "row", "doc_id", "size", "source_size", "target", "number", (F.col("first_block") + F.col("in_part")).alias("block"),
-        (low - F.col("start")).alias("piece_start"), (high - low).alias("piece_words"))
+        (low - F.col("start")).alias("piece_start"), (high - low).alias("piece_words"), *keep)
     return pieces.join(uses, ["number", "block"], "left").select(
-        "row", "doc_id", "size", "source_size", "target", "piece_start", "piece_words", F.coalesce("uses", F.lit(0)).alias("uses"))
+        "row", "doc_id", "size", "source_size", "target", "piece_start", "piece_words", F.coalesce("uses", F.lit(0)).alias("uses"), *keep)
 
 
 def taken_words(docs: DataFrame, **settings) -> DataFrame:
@@ -172,14 +173,16 @@ def mixed_documents(docs: DataFrame, max_repeats: int = MAX_REPEATS, **settings)
     """``docs`` with each text cut down to the blocks that the mix takes, with all its columns.
 
     What is taken again follows in the same text after a line break, so ids stay
-    unique. Documents of which nothing is taken are left out. Rows that share an
-    id follow the draw of one of them.
+    unique. Documents of which nothing is taken are left out. Rows that share
+    both id and text follow the draw of one of them.
     """
     piece = F.struct("piece_start", "piece_words", "uses")
+    # Ids can repeat or be missing, so texts tell documents apart as well.
+    hashed = docs.select("doc_id", "text", "source", F.xxhash64("text").alias("drawn_hash"))
     drawn = (
-        drawn_pieces(docs, max_repeats=max_repeats, **settings).where("uses > 0").groupBy("row", "doc_id")
+        drawn_pieces(hashed, max_repeats=max_repeats, keep=("drawn_hash",), **settings).where("uses > 0").groupBy("row", "doc_id", "drawn_hash")
         .agg(F.array_sort(F.collect_list(piece)).alias("drawn_pieces"))
-        .groupBy("doc_id").agg(F.min_by("drawn_pieces", "row").alias("drawn_pieces"))
+        .groupBy("doc_id", "drawn_hash").agg(F.min_by("drawn_pieces", "row").alias("drawn_pieces"))
         .withColumnRenamed("doc_id", "drawn_id")
     )
     # Words with the white space before them, so that joined slices keep the layout of the text.
@@ -193,6 +196,6 @@ def mixed_documents(docs: DataFrame, max_repeats: int = MAX_REPEATS, **settings)
 
     passes = [taken_again(times) for times in range(1, max_repeats + 1)]
     text = F.concat_ws("\n", *[F.when(p != "", p) for p in passes])
-    joined = docs.join(drawn, docs["doc_id"].eqNullSafe(drawn["drawn_id"]))
+    joined = docs.join(drawn, docs["doc_id"].eqNullSafe(drawn["drawn_id"]) & (F.xxhash64(docs["text"]) == drawn["drawn_hash"]))
     kept = joined.select(*[docs[c] for c in docs.columns], "drawn_pieces").withColumn("words_of_text", tokens)
     return kept.withColumn("text", text).select(docs.columns)

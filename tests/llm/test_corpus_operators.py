@@ -35,6 +35,15 @@ def test_mix_meets_targets_and_limits(spark):
     assert mixing.taken_words(frame(spark, rows).limit(0)).count() == 0
 
 
+def test_mix_keeps_documents_apart_that_share_an_id(spark):
+    """Made-up texts of different lengths, without an id or with the same one."""
+    sizes = {"a": 50, "b": 3000, "c": 1000, "d": 20, "e": 2000}
+    rows = [(7 if w in "de" else None, " ".join(f"{w}{i}" for i in range(n)), "s", w) for w, n in sizes.items()]
+    # A single source that is used up once gives every word.
+    got = mixing.mixed_documents(frame(spark, rows), share=1.0, max_repeats=1, block_words=10, part_rows=1000)
+    assert {r["size"]: len(r.text.split()) for r in got.collect()} == sizes
+
+
 def test_shuffled_index_is_a_permutation(spark):
     for n in (1, 2, 7, 100):
         got = spark.range(n).select(mixing.shuffled_index(F.col("id"), F.lit(n), F.lit(5)).alias("i")).collect()
