@@ -1,39 +1,81 @@
-"""Fingerprints of documents as Merkle trees over paragraphs and sections.
+"""Fingerprints of documents as Merkle trees over phrases, paragraphs and sections.
 
-Sections end at blank lines and paragraphs at line breaks. A paragraph is hashed
-as it is, a section over its paragraphs, the root over the sections. Two texts
-are equal exactly if their roots are; where roots differ, the branches that
-differ lead to the edited paragraphs. Hashes of the sentences, kept beside the
-tree, say how much two texts have in common, even if both are one paragraph.
+Sections end at blank lines and paragraphs at line breaks. Phrases, the leaves,
+end at words chosen by their hash, so that an edit changes only the phrases
+around it, in any language. A paragraph is hashed over its phrases, a section
+over its paragraphs, the root over the sections. Two texts are equal exactly if
+their roots are; where roots differ, the branches that differ lead to the edited
+paragraphs. The leaves in common, counted with repeats and by length, say how alike
+two texts are.
 
 All of it is built from DataFrame functions. A NULL text counts as empty. An
-empty text is a tree of one empty paragraph; two texts without any sentence are
-alike only if they are equal.
+empty text is a tree of one paragraph without phrases.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlens.workspace import materialize
 
 _NO_ID = -(1 << 63)
+#: One word in so many ends a phrase, or one character where text is read by character, so that phrases
+#: are of similar length in all languages. A phrase without such an end is cut after ``MAX_PHRASE`` characters.
+PHRASE_WORDS = 3
+PHRASE_CHARS = 12
+MAX_PHRASE = 32
+LENGTH_BITS = 6
+LENGTH_MASK = (1 << LENGTH_BITS) - 1
+# Words with the white space after them. Scripts without spaces, and runs too long for a word, are read by character.
+_IN_WORD = r"[^\s\x00\p{IsHan}\p{IsHiragana}\p{IsKatakana}]"
+_WORD = rf"{_IN_WORD}{{1,32}}+(?!{_IN_WORD})\s*|(?s:.)"
+_CUT = "\0"
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _node(children: Column) -> Column:
     return F.sha2(F.array_join(children, ""), 256)
 
 
-def paragraph_hashes(text: Column) -> Column:
-    """The leaves: an array of sections, each an array of paragraph hashes. Separators belong to what they end."""
+def phrases(paragraph: Column) -> Column:
+    """A paragraph cut after words chosen by their hash; what ends at such a word keeps a mark at its end."""
+    words = F.regexp_extract_all(paragraph, F.lit(_WORD), F.lit(0))
+    one_in = lambda w: F.when(F.length(w) == 1, PHRASE_CHARS).otherwise(PHRASE_WORDS)
+    marked = F.transform(words, lambda w: F.when(F.xxhash64(w) % one_in(w) == 0, F.concat(w, F.lit(_CUT))).otherwise(w))
+    cut = F.filter(F.split(F.array_join(marked, ""), r"(?<=\x00)"), lambda p: p != "")
+    return F.flatten(F.transform(cut, lambda p: F.when(
+        F.length(p) > MAX_PHRASE, F.regexp_extract_all(p, F.lit(f"(?s).{{1,{MAX_PHRASE}}}"), F.lit(0))).otherwise(F.array(p))))
+
+
+def leaf_hashes(text: Column) -> Column:
+    """The leaves: an array of sections, each an array of paragraphs, each an array of phrases.
+
+    Each phrase is its length in two digits and its hash. Separators belong to what they end.
+    """
     sections = F.split(F.coalesce(text, F.lit("")), r"(?<=\n\n)")
-    return F.transform(sections, lambda s: F.transform(F.split(s, r"(?<=\n)"), lambda p: F.sha2(p, 256)))
+    return F.transform(sections, lambda s: F.transform(F.split(s, r"(?<=\n)"), lambda p: F.transform(phrases(p), lambda x: F.concat(F.lpad(F.length(x).cast("string"), 2, "0"), F.sha2(x, 256)))))
+
 
+def paragraph_nodes(leaves: Column) -> Column:
+    """An array of sections, each an array of paragraph hashes, over a ``leaf_hashes`` column."""
+    return F.transform(leaves, lambda s: F.transform(s, _node))
 
-def root_hash(leaves: Column) -> Column:
+
+def paragraph_hashes(text: Column) -> Column:
+    """``paragraph_nodes`` of a text."""
+    return paragraph_nodes(leaf_hashes(text))
+
+
+def root_hash(paragraphs: Column) -> Column:
     """The root over a ``paragraph_hashes`` column."""
-    return _node(F.transform(leaves, _node))
+    return _node(F.transform(paragraphs, _node))
 
 
 def edited_paragraphs(old: Column, new: Column) -> Column:
@@ -50,16 +92,27 @@ def edited_paragraphs(old: Column, new: Column) -> Column:
     return F.flatten(F.filter(differing, lambda x: x.isNotNull()))
 
 
-def sentence_marks(text: Column) -> Column:
-    """Distinct 64-bit hashes of the sentences of a text, cut at their commas, colons and bars too."""
-    sentences = F.split(F.coalesce(text, F.lit("")), r"[.!?,;:|\n]+ *")
-    return F.array_distinct(F.transform(F.filter(sentences, lambda s: s != ""), lambda s: F.xxhash64(s)))
+def leaf_marks(leaves: Column) -> Column:
+    """A short hash of each leaf of a ``leaf_hashes`` column and of its number among equal ones, so that sets keep repeats.
+
+    The lowest ``LENGTH_BITS`` bits hold the length of the leaf.
+    """
+    length = lambda mark: mark.bitwiseAND(F.lit(LENGTH_MASK))
+    with_length = lambda mark, n: F.shiftleft(mark, LENGTH_BITS).bitwiseOR(n)
+
+    def numbered(marks: Column) -> Column:
+        firsts = F.filter(F.transform(marks, lambda x, i: F.when(~x.eqNullSafe(F.get(marks, i - 1)), i)), lambda i: i.isNotNull())
+        return _let(firsts, lambda at: F.flatten(F.transform(at, lambda first, i: F.transform(
+            F.sequence(first, F.coalesce(F.get(at, i + 1), F.size(marks)) - 1), lambda k: with_length(F.hash(F.get(marks, first), k - first), length(F.get(marks, first)).cast("int"))))))
+
+    return _let(F.sort_array(F.transform(F.flatten(F.flatten(leaves)), lambda x: with_length(F.xxhash64(x), F.left(x, F.lit(2)).cast("long")))), numbered)
 
 
 def likeness(root: Column, marks: Column, other_root: Column, other_marks: Column) -> Column:
-    """Share of sentences in common, from 0 to 1; 1 for equal roots."""
-    both = F.size(marks) + F.size(other_marks)
-    return F.when(root == other_root, 1.0).when(both == 0, 0.0).otherwise(2.0 * F.size(F.array_intersect(marks, other_marks)) / both)
+    """Share of the characters that are in common leaves, from 0 to 1; 1 for equal roots."""
+    chars = lambda some: F.aggregate(some, F.lit(0), lambda total, m: total + m.bitwiseAND(F.lit(LENGTH_MASK)))
+    both = chars(marks) + chars(other_marks)
+    return F.when(root == other_root, 1.0).when(both == 0, 0.0).otherwise(2.0 * chars(F.array_intersect(marks, other_marks)) / both)
 
 
 def successors(docs: DataFrame) -> DataFrame:
@@ -93,19 +146,20 @@ def edit_comparison(docs: DataFrame) -> DataFrame:
     ring = materialize(successors(texts.select("id", F.char_length("text").cast("long").alias("n_chars"))), "successors")
     placed = texts.join(ring, "id")
     # Only as much of the next text as the edit needs travels to its neighbour.
-    heads = placed.select(
+    heads = placed.withColumn("leaves", leaf_hashes(F.col("text"))).select(
         F.col("before").alias("id"), F.left("text", F.floor(F.col("before_chars") / 2).cast("int")).alias("head"),
-        root_hash(paragraph_hashes(F.col("text"))).alias("next_root"), sentence_marks(F.col("text")).alias("next_marks"),
+        root_hash(paragraph_nodes(F.col("leaves"))).alias("next_root"), leaf_marks(F.col("leaves")).alias("next_marks"),
     ).dropDuplicates(["id"])
     n = F.char_length("text")
     edited = (
         placed.select("id", "text").join(heads, "id")
         .withColumn("half", F.floor(n / 2).cast("int"))
         .withColumn("edited_text", F.concat(F.left("text", n - F.col("half")), F.left("head", F.col("half"))))
+        .withColumn("leaves", leaf_hashes(F.col("text"))).withColumn("edited_leaves", leaf_hashes(F.col("edited_text")))
         .select(F.nullif("id", F.lit(_NO_ID)).alias("doc_id"), n.cast("long").alias("n_chars"), "edited_text", "next_root", "next_marks",
-                root_hash(paragraph_hashes(F.col("text"))).alias("root"), sentence_marks(F.col("text")).alias("marks"),
-                root_hash(paragraph_hashes(F.col("edited_text"))).alias("edited_root"),
-                sentence_marks(F.col("edited_text")).alias("edited_marks"))
+                root_hash(paragraph_nodes(F.col("leaves"))).alias("root"), leaf_marks(F.col("leaves")).alias("marks"),
+                root_hash(paragraph_nodes(F.col("edited_leaves"))).alias("edited_root"),
+                leaf_marks(F.col("edited_leaves")).alias("edited_marks"))
     )
     like = lambda other: likeness(F.col("root"), F.col("marks"), F.col(f"{other}_root"), F.col(f"{other}_marks"))
     return edited.select("doc_id", "n_chars", "edited_text", "root", "edited_root", like("edited").alias("near_edited"), like("next").alias("near_next"))

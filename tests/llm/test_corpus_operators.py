@@ -91,6 +91,18 @@ def test_edits_and_neighbours(spark):
     assert [tuple(x) for x in edited] == [(1, 1)]
 
 
+def test_likeness_counts_unchanged_phrases_in_any_text(spark):
+    words = [f"w{i * i % 997}" for i in range(600)]
+    chinese = "".join(chr(0x4E00 + i * i % 3989) for i in range(400))
+    texts = {6: " ".join(words), 5: chinese, 4: "again " * 400, 3: "".join(words), 2: "x. " * 300, 1: "Other words, " * 400}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r for r in merkle.edit_comparison(docs).collect()}
+    assert all(0.35 < got[i].near_edited < 0.8 for i in texts), {i: got[i].near_edited for i in texts}
+    pair = spark.createDataFrame([("a b c d " * 50, "a b c d " * 100)], "old string, new string")
+    marks = [merkle.leaf_marks(merkle.leaf_hashes(F.col(c))) for c in ("old", "new")]
+    assert abs(pair.select(merkle.likeness(F.lit("x"), marks[0], F.lit("y"), marks[1])).first()[0] - 2 / 3) < 0.02
+
+
 def test_archives_round_trip(spark):
     html = {1: "<p>é</p>", 2: "<p>é</p>", 3: None, 4: "", 5: "x\r\n\r\ny" * 5000, None: "<p>é</p>"}
     pages = spark.createDataFrame([(k, f"http://example.org/{k}\r\nX: y", v) for k, v in html.items()], "page_id long, url string, html string")
