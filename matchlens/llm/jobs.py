@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.llm import license_scan, merkle, mixing, packing, quality_rules, secret_scan, simhash, site_quality, warc
+from matchlens.llm import license_scan, merkle, mixing, packing, quality_rules, secret_scan, simhash, site_quality, token_alignment, toxicity, warc
 from matchlens.sources.tables import table_path
 
 
@@ -75,3 +75,16 @@ def site_aware_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     weights = site_quality.fit_evidence(docs, _table(spark, data_dir, "labels"))
     return site_quality.judge_with_site(docs, weights, F.col("source"), F.col("lang"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align the tokens that two tokenizers make of every document, and rate the links by their frequency in the corpus."""
+    return token_alignment.aligned_documents(_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity by a model that has not seen the labels of a third of them."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = toxicity.fit(docs, labels.where(~held_out))
+    return toxicity.scored_documents(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
