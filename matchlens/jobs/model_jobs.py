@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+
 from pyspark.ml import Estimator
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +18,16 @@ from matchlens.models.assemble import assemble
 from matchlens.models.evaluation import mae_by_split
 from matchlens.operators import sampling
 from matchlens.operators.stats import correlation_long
-from matchlens.plans import features, pipelines
+from matchlens.plans import cleaning, features, pipelines
 from matchlens.sources import files
+from matchlens.sources.curation import is_good, latest_per_key
 from matchlens.sources.tables import read_table
 from matchlens.workspace import materialize, new_folder
 
 SEED = 156
 SAMPLE_ROWS = 500_000
 MATCH_FRACTION = 0.1
+VALID_SHARE = 0.1
 FEATURES = schemas.NUMERIC_COLUMNS
 
 
@@ -96,16 +101,14 @@ def _train_valid(spark: SparkSession, data_dir: str, seed: int = SEED, mode: str
 
 def boosted_regression(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Squared-loss boosted trees (1,000 of depth 6) fitted on training rows; predictions for validation rows."""
-    _, train, valid = _train_valid(spark, data_dir, seed)
-    model = trainers.fit_gbt(train, trainers.BOOSTED_PRESET)
-    return trainers.predict(model, valid)
+    rows, _, valid = _train_valid(spark, data_dir, seed)
+    return trainers.predict(trainers.fit_boosted(rows), valid)
 
 
 def boosted_early_stopping(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Absolute-error boosting with patience ten; train and validation error per round."""
-    _, train, valid = _train_valid(spark, data_dir, seed)
-    _, curve, _ = trainers.fit_early_stopping(train, valid)
-    return trainers.curve_table(spark, curve)
+    rows = _split_assembled(spark, data_dir, seed)
+    return trainers.curve_table(spark, trainers.fit_boosted(rows, trainers.EARLY_STOPPING_PRESET))
 
 
 def forest_regression(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -115,11 +118,21 @@ def forest_regression(spark: SparkSession, data_dir: str, seed: int = SEED) -> D
     return trainers.predict(model, valid)
 
 
+def _scoring_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return assemble(read_table(spark, data_dir, "scoring_players"), FEATURES, None, keys=["Id"], fill_missing=0.0)
+
+
+def explain_predictions(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """How much each feature raised or lowered the boosted model's prediction for every scoring row."""
+    model = trainers.fit_boosted(_split_assembled(spark, data_dir, seed))
+    return model.explain(_scoring_vectors(spark, data_dir)).drop("features")
+
+
 def predict_batch(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Predictions of the boosted model for training, validation and scoring rows."""
-    rows, train, _ = _train_valid(spark, data_dir, seed)
-    model = trainers.fit_gbt(train, trainers.BOOSTED_PRESET)
-    scoring = assemble(read_table(spark, data_dir, "scoring_players"), FEATURES, None, keys=["Id"], fill_missing=0.0)
+    rows = _split_assembled(spark, data_dir, seed)
+    model = trainers.fit_boosted(rows)
+    scoring = _scoring_vectors(spark, data_dir)
     scored = trainers.predict(model, rows, ("Id", "split")).unionByName(
         trainers.predict(model, scoring.withColumn("split", F.lit("score")), ("Id", "split"))
     )
@@ -142,8 +155,7 @@ def fit_and_evaluate(spark: SparkSession, data_dir: str, seed: int = SEED, is_ex
 
 def feature_importance(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Gain share and split count per feature of the early-stopping boosted model."""
-    _, train, valid = _train_valid(spark, data_dir, seed)
-    model, _, _ = trainers.fit_early_stopping(train, valid)
+    model = trainers.fit_boosted(_split_assembled(spark, data_dir, seed), trainers.EARLY_STOPPING_PRESET)
     return trainers.feature_importance(spark, model, FEATURES)
 
 
@@ -210,10 +222,9 @@ def compact_boosted_run(spark: SparkSession, data_dir: str, seed: int = SEED) ->
     correlation_long(table, derived + [schemas.LABEL]).write.parquet(f"{folder}/derived_corr")
     rows = _split(assemble(table, names, schemas.LABEL), seed, mode="row")
     rows = materialize(rows, "compact-split")
-    train, valid = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "valid")
-    model, _, _ = trainers.fit_early_stopping(train, valid)
+    model = trainers.fit_boosted(rows, trainers.EARLY_STOPPING_PRESET)
     trainers.feature_importance(spark, model, names).write.parquet(f"{folder}/importance")
-    return mae_by_split(model.transform(trainers._vectors(rows)))
+    return mae_by_split(model.transform(rows))
 
 
 def run_config_params(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,9 +237,9 @@ SELECT config_name, model_family, p.name AS param, p.value AS value,
   CASE WHEN regexp_full_match(trim(p.value), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
        THEN CAST(trim(p.value) AS DOUBLE) END AS number,
   (model_family = 'boosted_trees' AND p.name IN ('n_trees', 'learning_rate', 'max_depth', 'min_rows_per_leaf',
-       'min_child_weight', 'row_fraction', 'column_fraction', 'seed'))
-  OR (model_family = 'random_forest' AND p.name IN ('n_trees', 'max_depth', 'min_rows_to_split', 'row_fraction',
-       'column_fraction', 'seed')) AS supported
+       'min_child_weight', 'min_rows_to_split', 'num_leaves', 'l1', 'l2', 'row_fraction', 'column_fraction', 'seed'))
+  OR (model_family = 'random_forest' AND (p.name IN ('n_trees', 'max_depth', 'row_fraction', 'column_fraction', 'seed')
+       OR p.name = 'min_rows_to_split' AND CAST(p.value AS DOUBLE) <= 2)) AS supported
 FROM (SELECT config_name, model_family, unnest(params) AS p FROM run_configs) x
 """
 
@@ -236,6 +247,14 @@ FROM (SELECT config_name, model_family, unnest(params) AS p FROM run_configs) x
 DEFAULT_RUN = "forest_small"
 
 
+def _run_tables(spark: SparkSession, data_dir: str, text: bool) -> tuple[list[str], DataFrame, DataFrame]:
+    """Feature names, labelled rows and scoring rows of a run, with or without feature building (``text``)."""
+    scoring = read_table(spark, data_dir, "scoring_players")
+    if text:
+        return pipelines.full_feature_names(False), pipelines.training_features(common.curated(spark, data_dir)), pipelines.scoring_features(scoring)
+    return FEATURES, common.complete(spark, data_dir), scoring
+
+
 def train_and_submit(spark: SparkSession, data_dir: str, config_name: str = DEFAULT_RUN,
                      seed: int = SEED) -> DataFrame:
     """Configured run from the raw tables to a prediction file; returns one prediction per template row.
@@ -245,21 +264,8 @@ def train_and_submit(spark: SparkSession, data_dir: str, config_name: str = DEFA
     fresh run folder.
     """
     config = configs.read_config(read_table(spark, data_dir, "run_configs"), config_name)
-    params, unsupported = config.spark_params()
     folder = new_folder(spark, f"run-{config.name}")
-    spark.createDataFrame([(config.name, n) for n in unsupported], "config_name string, param string").write.parquet(
-        f"{folder}/unsupported"
-    )
-    curated = common.curated(spark, data_dir)
-    scoring_raw = read_table(spark, data_dir, "scoring_players")
-    if config.text:
-        names = pipelines.full_feature_names(False)
-        train_table = pipelines.training_features(curated)
-        score_table = pipelines.scoring_features(scoring_raw)
-    else:
-        names = FEATURES
-        train_table = common.complete(spark, data_dir)
-        score_table = scoring_raw
+    names, train_table, score_table = _run_tables(spark, data_dir, config.text)
     rows = _split(train_table.select("Id", "matchId", "groupId", *names, schemas.LABEL), seed)
     score = score_table.select("Id", "matchId", "groupId", *names).withColumn("split", F.lit("score"))
     if config.scaling or config.coefficient:
@@ -269,7 +275,10 @@ def train_and_submit(spark: SparkSession, data_dir: str, config_name: str = DEFA
         rows, score = scaling.apply_minmax(rows, bounds), scaling.apply_minmax(score, bounds)
     train_rows = materialize(assemble(rows, names, schemas.LABEL, keys=["Id", "split"], fill_missing=0.0), "run-rows")
     score_rows = assemble(score, names, None, keys=["Id", "split"], fill_missing=0.0)
-    model = configs.fit_for(config, train_rows.where(F.col("split") == "train"), params)
+    model, unapplied = configs.fit_for(config, train_rows)
+    spark.createDataFrame([(config.name, n) for n in unapplied], "config_name string, param string").write.parquet(
+        f"{folder}/unsupported"
+    )
     mae_by_split(model.transform(trainers._vectors(train_rows))).write.parquet(f"{folder}/mae")
     if config.importance:
         trainers.feature_importance(spark, model, names).write.parquet(f"{folder}/importance")
@@ -282,3 +291,57 @@ def train_and_submit(spark: SparkSession, data_dir: str, config_name: str = DEFA
     out = attach_predictions(template, predictions)
     files.write_csv(out, f"{folder}/predictions", single_file=True)
     return files.read_csv(spark, f"{folder}/predictions", schemas.SUBMISSION_TEMPLATE)
+
+
+def config_comparison(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Fit every run configuration on one split of the matches and rank them by their validation error.
+
+    Errors are taken over the rows of possible matches, which all runs have in
+    common. Parameters that no trainer applies are written to a report.
+    """
+    sides = _split(common.curated(spark, data_dir).select("Id", "matchId"), seed).select("matchId", "split").distinct()
+    compared = materialize(common.kept(spark, data_dir).select("Id"), "compared-rows")
+    listed = read_table(spark, data_dir, "run_configs")
+    runs = [configs.read_config(listed, r[0]) for r in listed.select("config_name").orderBy("config_name").collect()]
+    tables = {}
+    for text, scaled in {(c.text, c.scaling) for c in runs}:
+        names, table, _ = _run_tables(spark, data_dir, text)
+        table = materialize(table.select("Id", "matchId", *names, schemas.LABEL).join(sides, "matchId"), "compared-features")
+        if scaled:
+            table = scaling.apply_minmax(table, scaling.fit_minmax(table.where(F.col("split") == "train"), names))
+        tables[text, scaled] = materialize(assemble(table, names, schemas.LABEL, keys=["Id", "split"], fill_missing=0.0), "run-rows")
+
+    def run(config: configs.RunConfig) -> tuple[tuple, list[str]]:
+        table = tables[config.text, config.scaling]
+        model, left_out = configs.fit_for(config, table)
+        scored = model.transform(trainers._vectors(table.join(compared, "Id", "left_semi")))
+        errors = {r["split"]: r["mae"] for r in mae_by_split(scored).collect()}
+        return (config.name, *trainers.tree_shapes(spark, model), errors["train"], errors["valid"]), left_out
+
+    with ThreadPoolExecutor(len(runs)) as side_by_side:
+        found = list(side_by_side.map(run, runs))
+    rows, unapplied = [row for row, _ in found], [(row[0], param) for row, left_out in found for param in left_out]
+    spark.createDataFrame(unapplied, "config_name string, param string").write.parquet(new_folder(spark, "unsupported"))
+    order = {r[0]: i + 1 for i, r in enumerate(sorted(rows, key=lambda r: (r[-1], r[0])))}
+    schema = "config_name string, trees int, depth int, leaves int, splits int, train_mae double, valid_mae double, place int"
+    return spark.createDataFrame([(*r, order[r[0]]) for r in rows], schema)
+
+
+def updated_model(first: DataFrame, both: DataFrame, more_trees: int = 200, seed: int = SEED) -> DataFrame:
+    """Fit a boosted model on a first load of raw results, and bring it up to date on that and a later load together.
+
+    A match stays on its side of the 90/10 split, whatever else arrives. The saved
+    model is loaded again before it gets ``more_trees``; its own trees stay as they are.
+    """
+    def assembled_rows(raw: DataFrame) -> DataFrame:
+        rows = assemble(cleaning.complete_rows(latest_per_key(raw.where(is_good(raw)))), FEATURES, schemas.LABEL)
+        valid = sampling.seeded_uniform("matchId", seed) < VALID_SHARE
+        return rows.select("features", "label", F.when(valid, "valid").otherwise("train").alias("split"))
+
+    load, preset = materialize(assembled_rows(first), "first-load"), trainers.BOOSTED_PRESET
+    trainers.fit_boosted(load)
+    saved = trainers.fit_boosted(load)
+    updated = trainers.fit_boosted(assembled_rows(both), replace(preset, n_trees=preset.n_trees + more_trees), start=saved)
+    before, after = (updated.errors[n - 1][1] for n in (preset.n_trees, preset.n_trees + more_trees))
+    rows = [("first", len(saved.trees), before, before), ("updated", len(updated.trees), after, before)]
+    return first.sparkSession.createDataFrame(rows, "model string, trees int, valid_mae double, saved_mae double")

@@ -36,6 +36,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def kept_folder(spark: SparkSession, name: str) -> str:
+    """A folder under the shared root that keeps its name, and so its content, from one application to the next."""
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir") or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/{name}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+def publish(spark: SparkSession, written: str, path: str) -> None:
+    """Give a folder that this application has written its lasting name at once, so that nobody reads half of it."""
+    source = spark._jvm.org.apache.hadoop.fs.Path(written)
+    source.getFileSystem(spark._jsc.hadoopConfiguration()).rename(source, spark._jvm.org.apache.hadoop.fs.Path(path))
+
+
 def _delete_at_end(spark: SparkSession, path: str) -> None:
     """Have Hadoop delete a folder written by this application when its driver exits."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from matchlens.jobs import model_jobs
-from matchlens.models.trainers import best_round
+from matchlens.models.boosting import best_round
 
 
 def test_stops_at_the_first_stall_even_if_errors_fall_later():
     assert best_round([5.0, 4.0, 3.0] + [3.5] * 10 + [1.0], patience=10) == 3
     assert best_round([5.0, 4.0, 3.0] + [3.5] * 9 + [1.0], patience=10) == 13
-    assert best_round([2.0]) == 1
+    assert best_round([2.0], patience=10) == 1
 
 
 def test_exploration_table_has_rows(spark, small_dir):
