@@ -34,8 +34,9 @@ SHARD_BLOCKS = 65_536
 #: Documents packed together; a source with more is packed in parts.
 PART_ROWS = 2_000
 SHUFFLE_ROUNDS = 12
-#: Slots of a source that one row stands for until they are spread over tasks.
+#: Slots of a source that one row stands for until they are spread over tasks, and slots for a task.
 RUN_SLOTS = 4_096
+TASK_SLOTS = 65_536
 
 
 def word_count(text: Column) -> Column:
@@ -111,14 +112,14 @@ def shuffled_index(index: Column, n: Column, key: Column, rounds: int = SHUFFLE_
     return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), index, swap_or_not)
 
 
-def packed_sources(docs: DataFrame, sources: DataFrame, block_words: int, part_rows: int, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+def packed_sources(docs: DataFrame, sources: DataFrame, block_words: int, part_rows: int) -> tuple[DataFrame, DataFrame]:
     """The span of each document in the blocks of its source, and the number of blocks of each source."""
     placed = (
         docs.join(sources, docs["source"].eqNullSafe(sources["source"]))
-        .select("row", "doc_id", "size", "source_size", "target", "number", *keep,
-                F.pmod(F.xxhash64("doc_id", "size"), F.ceil(F.col("source_rows") / part_rows)).alias("part"))
+        .select("row", "doc_id", "text_hash", "size", "source_size", "target", "number",
+                F.pmod(F.xxhash64("doc_id", "text_hash"), F.ceil(F.col("source_rows") / part_rows)).alias("part"))
     )
-    order = Window.partitionBy("number", "part").orderBy(F.xxhash64("doc_id"), "doc_id", "size", "row")
+    order = Window.partitionBy("number", "part").orderBy(F.xxhash64("doc_id"), "doc_id", "text_hash", "row")
     spans = placed.withColumn("start", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
     blocks = placed.groupBy("number", "part").agg(F.ceil(F.sum("size") / block_words).alias("blocks"))
     before = Window.partitionBy("number").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -128,23 +129,24 @@ def packed_sources(docs: DataFrame, sources: DataFrame, block_words: int, part_r
 
 def drawn_pieces(
     docs: DataFrame, weights=WEIGHTS, share: float = SHARE, max_repeats: int = MAX_REPEATS,
-    block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, part_rows: int = PART_ROWS, seed: int = 1, keep: tuple[str, ...] = (),
+    block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, part_rows: int = PART_ROWS, seed: int = 1,
 ) -> DataFrame:
     """Each document cut at block borders, with how often the mix uses each piece.
 
-    ``(row, doc_id, size, source_size, target, piece_start, piece_words, uses)``;
+    ``(row, doc_id, text_hash, size, source_size, target, piece_start, piece_words, uses)``;
     a document without words has one piece of no words. ``row`` tells rows apart.
-    The columns of ``docs`` named in ``keep`` follow.
     """
-    sizes = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"), *keep), "sizes")
+    sizes = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash")), "sizes")
     sources = materialize(source_targets(sizes, weights, share, max_repeats), "source-targets")
-    spans, blocks = packed_sources(sizes, sources, block_words, part_rows, keep)
+    spans, blocks = packed_sources(sizes, sources, block_words, part_rows)
+    # Few rows hold very many slots, so Spark is told how many tasks they need.
+    tasks = 1 + int((sources.agg(F.sum("target")).first()[0] or 0) / block_words / TASK_SLOTS)
     slots = (
         shard_counts(sources, block_words, shard_blocks, seed).where("slots > 0").join(blocks, "number")
         .select("number", "n_blocks", "first_slot", (F.col("first_slot") + F.col("slots") - 1).alias("last_slot"))
         # A few rows become very many: dealt out in runs first, so that all tasks take part.
         .select("*", F.explode(F.sequence("first_slot", "last_slot", F.lit(RUN_SLOTS).cast("long"))).alias("run"))
-        .repartition("number", "run")
+        .repartition(tasks, "number", "run")
         .select("number", "n_blocks", F.explode(F.sequence("run", F.least("last_slot", F.col("run") + RUN_SLOTS - 1))).alias("slot"))
         # A draw can exceed what a source may give by a few slots; these stay empty.
         .where(F.col("slot") < F.col("n_blocks") * max_repeats)
@@ -155,10 +157,10 @@ def drawn_pieces(
     first, last = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.greatest("size", F.lit(1)) - 1) / block_words)
     low, high = F.greatest("start", F.col("in_part") * block_words), F.least(F.col("start") + F.col("size"), (F.col("in_part") + 1) * block_words)
     pieces = spans.withColumn("in_part", F.explode(F.sequence(first, last))).select(
-        "row", "doc_id", "size", "source_size", "target", "number", (F.col("first_block") + F.col("in_part")).alias("block"),
-        (low - F.col("start")).alias("piece_start"), (high - low).alias("piece_words"), *keep)
+        "row", "doc_id", "text_hash", "size", "source_size", "target", "number", (F.col("first_block") + F.col("in_part")).alias("block"),
+        (low - F.col("start")).alias("piece_start"), (high - low).alias("piece_words"))
     return pieces.join(uses, ["number", "block"], "left").select(
-        "row", "doc_id", "size", "source_size", "target", "piece_start", "piece_words", F.coalesce("uses", F.lit(0)).alias("uses"), *keep)
+        "row", "doc_id", "text_hash", "size", "source_size", "target", "piece_start", "piece_words", F.coalesce("uses", F.lit(0)).alias("uses"))
 
 
 def taken_words(docs: DataFrame, **settings) -> DataFrame:
@@ -169,33 +171,41 @@ def taken_words(docs: DataFrame, **settings) -> DataFrame:
     )
 
 
+def unbroken_runs(pieces: Column, max_repeats: int) -> Column:
+    """``(start, words)`` of the neighbouring pieces that are used at least once, then of those used twice, and so on.
+
+    ``pieces`` is an array of ``(piece_start, piece_words, uses)``, ascending.
+    """
+    def runs(times: int) -> Column:
+        used = F.filter(pieces, lambda p: p["uses"] >= times)
+        end = lambda p: p["piece_start"] + p["piece_words"]
+        firsts = F.filter(F.transform(used, lambda p, i: F.when((i == 0) | (end(F.get(used, i - 1)) != p["piece_start"]), p["piece_start"])), lambda x: x.isNotNull())
+        ends = F.filter(F.transform(used, lambda p, i: F.when((i == F.size(used) - 1) | (F.get(used, i + 1)["piece_start"] != end(p)), end(p))), lambda x: x.isNotNull())
+        return F.zip_with(firsts, ends, lambda first, last: F.struct(first.alias("start"), (last - first).alias("words")))
+
+    return F.flatten(F.array(*map(runs, range(1, max_repeats + 1))))
+
+
 def mixed_documents(docs: DataFrame, max_repeats: int = MAX_REPEATS, **settings) -> DataFrame:
-    """``docs`` with each text cut down to the blocks that the mix takes, with all its columns.
+    """What the mix takes of ``docs``, with all their columns: one row for each unbroken run of a text.
 
-    What is taken again follows in the same text after a line break, so ids stay
-    unique. Documents of which nothing is taken are left out. Rows that share
-    both id and text follow the draw of one of them.
+    So no text holds words that were no neighbours, and what is taken again is a row of
+    its own; ids repeat accordingly. Documents of which nothing is taken are left out.
+    Rows that share both id and text follow the draw of one of them.
     """
     piece = F.struct("piece_start", "piece_words", "uses")
-    # Ids can repeat or be missing, so texts tell documents apart as well.
-    hashed = docs.select("doc_id", "text", "source", F.xxhash64("text").alias("drawn_hash"))
     drawn = (
-        drawn_pieces(hashed, max_repeats=max_repeats, keep=("drawn_hash",), **settings).where("uses > 0").groupBy("row", "doc_id", "drawn_hash")
-        .agg(F.array_sort(F.collect_list(piece)).alias("drawn_pieces"))
-        .groupBy("doc_id", "drawn_hash").agg(F.min_by("drawn_pieces", "row").alias("drawn_pieces"))
-        .withColumnRenamed("doc_id", "drawn_id")
+        drawn_pieces(docs, max_repeats=max_repeats, **settings).where("uses > 0 AND piece_words > 0").groupBy("row", "doc_id", "text_hash")
+        .agg(F.array_sort(F.collect_list(piece)).alias("pieces"))
+        .groupBy("doc_id", "text_hash").agg(F.min_by("pieces", "row").alias("pieces"))
     )
-    # Words with the white space before them, so that joined slices keep the layout of the text.
-    tokens = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-
-    def taken_again(times: int) -> Column:
-        """The pieces that are used at least so often, end to end."""
-        pieces = F.filter("drawn_pieces", lambda p: p["uses"] >= times)
-        slices = F.transform(pieces, lambda p: F.slice("words_of_text", (p["piece_start"] + 1).cast("int"), p["piece_words"].cast("int")))
-        return F.array_join(F.flatten(slices), "")
-
-    passes = [taken_again(times) for times in range(1, max_repeats + 1)]
-    text = F.concat_ws("\n", *[F.when(p != "", p) for p in passes])
-    joined = docs.join(drawn, docs["doc_id"].eqNullSafe(drawn["drawn_id"]) & (F.xxhash64(docs["text"]) == drawn["drawn_hash"]))
-    kept = joined.select(*[docs[c] for c in docs.columns], "drawn_pieces").withColumn("words_of_text", tokens)
-    return kept.withColumn("text", text).select(docs.columns)
+    # Inside a struct, columns of any name are safe from those added here.
+    whole = docs.select(F.struct("*").alias("doc"))
+    # Ids can repeat or be missing, so texts tell documents apart as well.
+    joined = whole.join(drawn, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("doc.text") == F.col("text_hash")))
+    # Words with the white space before them, so that the layout inside a run stays.
+    split = joined.select("doc", "pieces", F.regexp_extract_all("doc.text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)).alias("words"))
+    cut = lambda run: F.ltrim(F.array_join(F.slice("words", (run["start"] + 1).cast("int"), run["words"].cast("int")), ""))
+    texts = F.transform(unbroken_runs(F.col("pieces"), max_repeats), lambda run: F.when(run["words"] == F.size("words"), F.col("doc.text")).otherwise(cut(run)))
+    taken = split.select("doc", F.explode(texts).alias("taken_text"))
+    return taken.select(*[(F.col("taken_text") if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns])
