@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -43,12 +44,22 @@ _PART = re.compile(_STRING)
 # What else belongs to a bare value of a sensitive name; "&" and a name start the next parameter of an address.
 _REST = re.compile(r"""(?:[^\s"'`,;()\[\]{}<>&]|&(?![\w.-]+=))*""")
 
-#: How sensitive a target is, by what its name contains once separators are removed.
+#: How sensitive a target is, by the parts of its name: one or more of them must end so.
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "secret": 1.0, "apikey": 1.0, "accesskey": 1.0,
     "privatekey": 1.0, "credential": 0.9, "pwd": 0.9, "token": 0.9, "bearer": 0.8, "authorization": 0.8,
     "authkey": 0.8, "encryptionkey": 0.8, "signingkey": 0.8, "connectionstring": 0.7, "webhook": 0.6,
 }
+#: Last parts of names that hold something about a secret, not the secret.
+HARMLESS_ENDS = {
+    "url", "uri", "path", "file", "dir", "count", "length", "size", "limit", "header", "type", "name", "email", "endpoint",
+    "expiry", "ttl", "lifetime", "field", "column", "prefix", "policy", "hint", "label", "index", "class", "id",
+}
+_NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
+# An address that carries a user and a password.
+_LOGIN = re.compile(r"://[^/\s:@]+:[^/\s@]+@")
+# A value that code computes: a call, an element or an attribute of something.
+_COMPUTED = re.compile(r"(?:[A-Za-z_]\w*\.)*[A-Za-z_]\w*[(\[]|(?:self|this)\.\w+|[A-Za-z_]\w*(?:\.[A-Za-z_]+)+(?![\w.+/=-])")
 _PLACEHOLDER = re.compile(r"^(?:\$\{.*|\{\{.*|<.*>|%\w+%|%\(\w+\)s|x+|\*+|your.*|change.?me.*|example.*|none|null|true|false|todo)$", re.I)
 #: Bits of a literal that count as fully random, and the least score reported.
 FULL_BITS = 48
@@ -63,9 +74,14 @@ _CASED = re.compile(r"[A-Z]?[a-z]+(?:[A-Z][a-z]{2,})*[A-Z]*|[A-Z]+")
 _EDGE = "\"'()[]{}<>.,:;?*$%-\\"
 
 
+@lru_cache(maxsize=100_000)
 def sensitivity(name: str) -> float:
-    flat = re.sub(r"[_.$-]", "", name.lower())
-    return max((w for part, w in SENSITIVE.items() if part in flat), default=0.0)
+    parts = [p.lower() for p in _NAME_PART.findall(name)]
+    if not parts or (parts[-1] in HARMLESS_ENDS and "webhook" not in parts):
+        return 0.0
+    # Parts are tried alone and with those before them, as in "api_key"; the plural counts as well.
+    ends = {"".join(parts[i : k + 1]).removesuffix("s") for k in range(len(parts)) for i in range(max(0, k - 1), k + 1)}
+    return max((w for key, w in SENSITIVE.items() if any(e.endswith(key) or e == key.removesuffix("s") for e in ends)), default=0.0)
 
 
 def randomness(literal: str) -> float:
@@ -146,7 +162,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
         covered[start] = max(end, covered.get(start, 0))
     literals = {
         (start, end) for name, literal, start, end in assigned_literals(text)
-        if (s := sensitivity(name)) and (
+        if (s := sensitivity(name) or (0.9 if "@" in literal and _LOGIN.search(literal) else 0.0)) and (
             s * randomness(literal) >= MIN_SCORE
             # Short ones are listed only where the base patterns miss a part of them.
             or (covered.get(start, 0) < end and is_short_secret(name, literal, text[start - 1] in "\"'`")))
@@ -158,11 +174,15 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
 
 
 def redact(text: str | None, mark: str = "[secret]") -> str | None:
-    """The text with the value of every secret replaced; names and syntax around it stay."""
+    """The text with the value of every secret replaced; names and syntax around it stay.
+
+    Values that code computes are listed as assignments, but they are no secrets and stay too.
+    """
     if not text:
         return text
     out, end = [], 0
-    for start, stop in sorted((x[3], x[2]) for x in find_secrets(text)):
+    found = [x for x in find_secrets(text) if x[0] not in ("assign", "literal") or text[x[3] - 1] in "\"'`" or not _COMPUTED.match(text, x[3])]
+    for start, stop in sorted((x[3], x[2]) for x in found):
         if start >= end:
             out += [text[end:start], mark]
         end = max(end, stop)
