@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,3 +147,17 @@ def test_correlation_of_constant_column_is_null(spark):
     assert got[("x", "y")][0] == 2 and abs(got[("x", "y")][1] - 1.0) < 1e-12
     assert got[("x", "k")][1] is None and got[("k", "k")][1] is None
     assert got[("x", "x")] == (3, 1.0)
+
+
+def test_correlations_over_several_tasks_equal_numpy(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(1e6, 1.0, 400)
+    y = np.where(rng.random(400) < 0.2, np.nan, x - 1e6 + rng.normal(size=400))
+    rows = [(float(a), None if np.isnan(b) else float(b), 0.1, float("inf") if i % 7 else 1.0) for i, (a, b) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, "x double, y double, k double, z double").repartition(5)
+    got = {(r.x, r.y): (r.pairs, r.r) for r in correlation_long(df, ["x", "y", "k", "z"]).collect()}
+    both = ~np.isnan(y)
+    assert got["x", "y"] == got["y", "x"] == (both.sum(), pytest.approx(np.corrcoef(x[both], y[both])[0, 1], abs=1e-9))
+    assert got["k", "k"] == got["x", "k"] == (400, None) and got["z", "x"] == (sum(i % 7 == 0 for i in range(400)), None)
+    plan = correlation_long(df, ["x", "y"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "Generate" not in plan
