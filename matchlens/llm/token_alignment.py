@@ -36,7 +36,7 @@ from matchlens.workspace import materialize
 FIRST, SECOND = "byte_bpe_50k", "piece_bpe_32k.model"
 #: How the first tokenizer splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PARTS = 1_000_000
+CACHED_PARTS = 500_000
 _TEXT_BLOCK = 2_000_000
 _ROWS_OUT = 2_000
 # From the spaces before a word to the last character before the next space.
