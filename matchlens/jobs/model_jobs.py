@@ -239,7 +239,7 @@ SELECT config_name, model_family, p.name AS param, p.value AS value,
   (model_family = 'boosted_trees' AND p.name IN ('n_trees', 'learning_rate', 'max_depth', 'min_rows_per_leaf',
        'min_child_weight', 'min_rows_to_split', 'num_leaves', 'l1', 'l2', 'row_fraction', 'column_fraction', 'seed'))
   OR (model_family = 'random_forest' AND (p.name IN ('n_trees', 'max_depth', 'row_fraction', 'column_fraction', 'seed')
-       OR p.name = 'min_rows_to_split' AND CAST(p.value AS DOUBLE) <= 2)) AS supported
+       OR p.name = 'min_rows_to_split' AND TRY_CAST(p.value AS DOUBLE) <= 2)) AS supported
 FROM (SELECT config_name, model_family, unnest(params) AS p FROM run_configs) x
 """
 
