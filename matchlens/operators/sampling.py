@@ -5,7 +5,8 @@ on partitioning, task order or retries. Exact-size samples never sort the
 whole table and never funnel rows through one task: the hash space is cut
 into a fixed number of buckets, an exact histogram of bucket sizes (at most
 ``HASH_BUCKETS`` rows, whatever the data size) finds the bucket where the
-sample ends, and only that one bucket is ordered.
+sample ends, and rows are only ordered within their bucket. The table is read
+twice: once for the histogram, which needs only the keys, and once for the rows.
 """
 
 from __future__ import annotations
@@ -45,26 +46,18 @@ def sample_exact(df: DataFrame, n: int | Column, seed: int, key: str = "Id") ->
     n_col = F.lit(int(n)) if isinstance(n, int) else n
     h = seeded_hash(key, seed)
     marked = df.withColumns({"_h": h, "_b": _bucket(h)})
-    hist = marked.groupBy("_b").agg(F.count(F.lit(1)).alias("_c"))
     # The histogram has at most HASH_BUCKETS rows, so one ordered pass over it is bounded.
     upto = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    cum = hist.select("_b", "_c", F.sum("_c").over(upto).alias("_cum"))
-    boundary = cum.where(F.col("_cum") >= n_col).agg(F.min("_b").alias("b")).select("b").scalar()
-    before = (
-        cum.where(F.col("_b") < boundary)
-        .agg(F.coalesce(F.max("_cum"), F.lit(0)).alias("c"))
-        .select("c")
-        .scalar()
-    )
-    whole = marked.where(boundary.isNull() | (F.col("_b") < boundary))
+    sizes = marked.groupBy("_b").agg(F.count(F.lit(1)).alias("_c")).withColumn("_cum", F.sum("_c").over(upto))
+    # Bucket in which the sample ends, with the rows before it; NULL if all rows are taken.
+    end = sizes.where(F.col("_cum") >= n_col).agg(F.min(F.struct("_b", (F.col("_cum") - F.col("_c")).alias("before"))).alias("end")).scalar()
     order = Window.partitionBy("_b").orderBy("_h", key)
-    edge = (
-        marked.where(F.col("_b") == boundary)
+    return (
+        marked.where(end.isNull() | (F.col("_b") <= end["_b"]))
         .withColumn("_r", F.row_number().over(order))
-        .where(F.col("_r") <= n_col - before)
-        .drop("_r")
+        .where(end.isNull() | (F.col("_b") < end["_b"]) | (F.col("_r") <= n_col - end["before"]))
+        .drop("_h", "_b", "_r")
     )
-    return whole.unionByName(edge).drop("_h", "_b")
 
 
 def sample_groups(df: DataFrame, fraction: float, seed: int, key: str = "matchId") -> DataFrame:

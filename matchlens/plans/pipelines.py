@@ -116,6 +116,19 @@ def training_features(curated: DataFrame) -> DataFrame:
     return _finish(_family_and_size(rows), full_feature_names(True), KEYS)
 
 
+def derived_feature_names() -> list[str]:
+    """The 148 features derived from player rows: ratios, team family and size-scaled statistics."""
+    family = [f"{f}{k}" for f in FAMILY_BASES for k in ("_mean", "_max", "_per", "_mean_place", "_max_place", "_per_mean", "_per_mean_place")]
+    return list(dict.fromkeys([*features.RATIO_NAMES, *features.SIZE_ADJUSTED_NAMES, *family]))
+
+
+def derived_features(repaired: DataFrame) -> DataFrame:
+    """``Id``, the derived features and the label of repaired rows; ranks average over ties."""
+    rows = features.prepared_for_family(features.ratio_features(repaired))
+    keep = dict.fromkeys([*features.FAMILY_INPUT_COLUMNS, "total_distance", *features.RATIO_NAMES, schemas.LABEL])
+    return _family_and_size(materialize(rows.select(*keep), "derived-rows")).select("Id", *derived_feature_names(), schemas.LABEL)
+
+
 def scoring_features(scoring: DataFrame) -> DataFrame:
     """The same 156 features for every scoring row; no row is removed.
 

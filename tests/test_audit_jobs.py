@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from matchlens.jobs import audit_jobs as aj
 from matchlens.operators.sampling import balanced_folds
+from matchlens.models.redundancy import redundant_features
 from matchlens.plans.history import result_versions, team_rank_changes
+from matchlens.plans.recovery import recover_missing_facts
 from matchlens.plans.standings import team_standings
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
@@ -18,6 +20,7 @@ CASES = {
     "player_result_history": (aj.player_result_history, aj.PLAYER_RESULT_HISTORY_SQL),
     "rating_outcome_profile": (aj.rating_outcome_profile, aj.RATING_OUTCOME_PROFILE_SQL),
     "feature_drift": (aj.feature_drift, aj.FEATURE_DRIFT_SQL),
+    "recover_missing_facts": (aj.recover_missing_facts, aj.RECOVER_MISSING_FACTS_SQL),
 }
 
 
@@ -63,3 +66,40 @@ def test_versions_by_hand(spark):
 def test_a_batch_sent_again_changes_nothing(spark, small_dir):
     raw = spark.read.parquet(f"{small_dir}/match_players.parquet")
     assert team_rank_changes(raw, raw.where(F.pmod(F.xxhash64("Id"), F.lit(7)) == 0)).isEmpty()
+
+
+def test_missing_facts_come_from_mates_that_agree(spark):
+    nan = float("nan")
+    rows = spark.createDataFrame([
+        ("a", "m", "t", " Squad_FPP ", 1800, 30, None, 0.5), ("b", "m", "t", None, None, 31, None, nan), ("c", "m", "u", " ", 1800, None, None, None),
+        ("d", "n", "t", "solo", None, 9, 9, None), ("e", "n", "t", "duo", None, 9, None, 0.1), ("f", "n", "t", "", None, 9, 9, 0.2),
+    ], "Id string, matchId string, groupId string, matchType string, matchDuration int, maxPlace int, numGroups int, winPlacePerc double")
+    once = recover_missing_facts(rows)
+    assert {r.Id: tuple(r)[1:] for r in once.collect()} == {
+        "a": ("squad-fpp", 1800, 30, None, 0.5, []), "b": ("squad-fpp", 1800, 31, None, 0.5, ["matchType", "matchDuration", "winPlacePerc"]),
+        "c": ("squad-fpp", 1800, None, None, None, ["matchType"]), "d": ("solo", None, 9, 9, None, []),
+        "e": ("duo", None, 9, 9, 0.1, ["numGroups"]), "f": (None, None, 9, 9, 0.2, []),
+    }
+    again = recover_missing_facts(once.drop("filled").join(rows.select("Id", "matchId", "groupId"), "Id"))
+    assert sorted(again.drop("filled").collect(), key=lambda r: r.Id) == sorted(once.drop("filled").collect(), key=lambda r: r.Id)
+    assert again.where("size(filled) > 0").isEmpty()
+
+
+def test_repeated_features_give_way_to_the_more_telling_one(spark):
+    x = F.col("id").cast("double")
+    rows = spark.range(200).select(
+        x.alias("label"), x.alias("best"), (-x + F.pmod(x * 37, F.lit(50.0))).alias("near"), F.pmod(x * 37, F.lit(101.0)).alias("other"),
+        F.lit(1.0).alias("constant"), x.alias("also_best"), F.when(x > 10, F.pmod(x * 37, F.lit(101.0)) * 3).alias("other_with_gaps"))
+    found = {r.feature: r for r in redundant_features(rows, ["other", "other_with_gaps", "near", "constant", "best", "also_best"], "label").collect()}
+    assert [f for f, r in sorted(found.items(), key=lambda p: p[1].position)][:3] == ["also_best", "best", "near"]
+    assert found["also_best"].kept and found["best"].repeats == found["near"].repeats == "also_best" and found["near"].repeats_r < -0.8
+    assert found["constant"].position == 6 and not found["constant"].kept and found["constant"].label_r is None and found["constant"].repeats is None
+    assert found["other"].kept != found["other_with_gaps"].kept
+
+
+def test_kept_features_do_not_repeat_each_other(spark, small_dir):
+    found = aj.redundant_features(spark, small_dir).collect()
+    assert len(found) == 148 and sorted(r.position for r in found) == list(range(1, 149))
+    kept = {r.feature: r.position for r in found if r.kept}
+    assert all(kept[r.repeats] < r.position and abs(r.repeats_r) >= 0.8 for r in found if r.repeats)
+    assert all(r.kept == (r.repeats is None and r.label_r is not None) for r in found)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from matchlens.operators import sampling
 from matchlens.plans import features
 
 
@@ -35,3 +36,12 @@ def test_window_count_does_not_grow_with_features(spark):
 def test_no_python_evaluation(spark):
     plan = features.family_long(_team_rows(spark))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_exact_sample_reads_its_table_twice(spark, small_dir):
+    rows = spark.read.parquet(f"{small_dir}/scoring_players.parquet")
+    sample = sampling.sample_exact(rows, 100, 5)
+    assert len(sample.collect()) == 100
+    final = sample._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+    # A finished subquery is printed with its first plan, which shows its scan once more.
+    assert final.count("FileScan") - final.count("== Initial Plan ==") == 2
