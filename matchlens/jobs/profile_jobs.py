@@ -419,17 +419,20 @@ def approx_describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exploratory report as one long table of (section, item, metric, value).
+def eda_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The exploratory report: a table for each section, and all of them as (section, item, metric, value).
 
     Sections: the table profile, missing values, game-mode counts, team
     sizes, match-size and max-kill histograms, correlations with the label,
-    rating summaries and sentinel checks, each computed by its own job.
+    rating summaries and sentinel checks, each computed by its own job. Each is
+    written as Parquet to ``folder/<section>``, by default under the shared folder.
     """
     sections = eda_sections(spark, data_dir)
+    folder = folder or new_folder(spark, "report")
     out = None
     for name, (df, item, metrics) in sections.items():
-        part = df.select(
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        part = spark.read.schema(df.schema).parquet(f"{folder}/{name}").select(
             F.inline(
                 F.array(
                     *[

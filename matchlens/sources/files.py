@@ -32,11 +32,11 @@ _CSV_OPTIONS = {
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write headed, comma-separated text to a new folder, with no index column.
 
-    ``single_file`` gathers the rows into exactly one data file; that moves
-    every row through one task, so it is only for outputs a person or a
-    submission system wants as one file.
+    ``single_file`` gathers the finished rows in one task that writes exactly one
+    data file, so it is only for outputs a person or a submission system wants as
+    one file. The work before it stays spread over all tasks.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     (
         out.write.mode("errorifexists")
         .options(**_CSV_OPTIONS)

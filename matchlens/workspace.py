@@ -49,8 +49,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def publish(spark: SparkSession, written: str, path: str) -> None:
     """Give a folder that this application has written its lasting name at once, so that nobody reads half of it."""
-    source = spark._jvm.org.apache.hadoop.fs.Path(written)
-    source.getFileSystem(spark._jsc.hadoopConfiguration()).rename(source, spark._jvm.org.apache.hadoop.fs.Path(path))
+    source, goal = spark._jvm.org.apache.hadoop.fs.Path(written), spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = source.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(goal.getParent())
+    files.rename(source, goal)
 
 
 def _delete_at_end(spark: SparkSession, path: str) -> None:

@@ -96,9 +96,10 @@ def test_approx_cutoffs_follow_from_their_quantiles(spark, folder):
     assert r["lower_cut"] == (max(below) if below else None)
 
 
-def test_eda_report_has_every_section(spark):
+def test_eda_report_has_every_section(spark, tmp_path):
     path = data_dir("odd")
-    sections = {r["section"] for r in pj.eda_report(spark, path).select("section").distinct().collect()}
+    sections = {r["section"] for r in pj.eda_report(spark, path, str(tmp_path)).select("section").distinct().collect()}
+    assert spark.read.parquet(str(tmp_path / "match_type_counts")).collect() == pj.match_type_counts(spark, path).collect()
     assert {"table_profile", "null_counts", "match_type_counts", "corr_with_target", "sentinel_audit"} <= sections
 
 
