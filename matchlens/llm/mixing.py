@@ -159,7 +159,8 @@ def drawn_pieces(
     pieces = spans.withColumn("in_part", F.explode(F.sequence(first, last))).select(
         "row", "doc_id", "text_hash", "size", "source_size", "target", "number", (F.col("first_block") + F.col("in_part")).alias("block"),
         (low - F.col("start")).alias("piece_start"), (high - low).alias("piece_words"))
-    return pieces.join(uses, ["number", "block"], "left").select(
+    # Few rows stand for all slots, so Spark would take the blocks for a small table and send them all to every executor.
+    return pieces.join(uses.hint("merge"), ["number", "block"], "left").select(
         "row", "doc_id", "text_hash", "size", "source_size", "target", "piece_start", "piece_words", F.coalesce("uses", F.lit(0)).alias("uses"))
 
 
