@@ -45,3 +45,24 @@ def test_exact_sample_reads_its_table_twice(spark, small_dir):
     final = sample._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
     # A finished subquery is printed with its first plan, which shows its scan once more.
     assert final.count("FileScan") - final.count("== Initial Plan ==") == 2
+
+
+def test_only_very_large_matches_are_ranked_in_a_long_table(spark, monkeypatch):
+    tables, rank = [], features.average_rank
+
+    def recorded(df, *args, **options):
+        tables.append(df)
+        return rank(df, *args, **options)
+
+    monkeypatch.setattr(features, "average_rank", recorded)
+    one_more = _team_rows(spark).where("matchId = 'm0'").limit(1).withColumns({"Id": F.lit("p"), "groupId": F.lit("t")})
+    features.relative_long(_team_rows(spark).unionByName(one_more), large_match=8).collect()
+    assert {r[0] for t in tables for r in t.select("matchId").distinct().collect()} == {"m0"}
+
+
+def test_large_and_ordinary_matches_are_ranked_alike(spark):
+    df = _team_rows(spark)
+    # Missing values take no place.
+    df = df.withColumns({"kills": F.when(F.col("kills") != 2, F.col("kills")), "heals": F.when(F.col("heals") == 1, float("nan")).otherwise(F.col("heals"))})
+    alone, together = (features.family_long(df, large_match=n).collect() for n in (0, 1_000))
+    assert sorted(map(str, alone)) == sorted(map(str, together)) and len({r.f_mean_place for r in alone}) > 4
