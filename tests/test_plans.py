@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from matchlens.operators import sampling
@@ -66,3 +68,25 @@ def test_large_and_ordinary_matches_are_ranked_alike(spark):
     df = df.withColumns({"kills": F.when(F.col("kills") != 2, F.col("kills")), "heals": F.when(F.col("heals") == 1, float("nan")).otherwise(F.col("heals"))})
     alone, together = (features.family_long(df, large_match=n).collect() for n in (0, 1_000))
     assert sorted(map(str, alone)) == sorted(map(str, together)) and len({r.f_mean_place for r in alone}) > 4
+
+
+def test_players_and_their_ranked_teams_are_not_shuffled_again(spark):
+    plan = features.with_team_family(_team_rows(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan and "Exchange" not in plan.split("Union")[0]
+
+
+def test_tasks_that_rank_teams_get_a_bounded_number_of_players(spark, monkeypatch):
+    monkeypatch.setattr(features, "PLAYERS_PER_TASK", 16, raising=False)
+    plan = features.with_team_family(_team_rows(spark))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(matchId#\d+, 4\), REPARTITION_BY_NUM", plan)
+
+
+def test_players_without_a_team_or_match_are_kept_without_team_columns(spark):
+    rows = _team_rows(spark)
+    lost = rows.where("Id = 'p000'").withColumns({"Id": F.lit("no team"), "groupId": F.lit(None).cast("string")})
+    lost = lost.unionByName(lost.withColumns({"Id": F.lit("no match"), "matchId": F.lit(None).cast("string")}))
+    for large in (0, 1_000):
+        got = {r.Id: r for r in features.with_team_family(rows.unionByName(lost), large_match=large).collect()}
+        assert len(got) == 50
+        assert [got[i].team_size for i in ("no team", "no match", "p000")] == [None, None, 2]
+        assert [got[i].kills_mean_place for i in ("no team", "no match")] == [None, None]
