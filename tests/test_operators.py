@@ -161,3 +161,13 @@ def test_correlations_over_several_tasks_equal_numpy(spark):
     assert got["k", "k"] == got["x", "k"] == (400, None) and got["z", "x"] == (sum(i % 7 == 0 for i in range(400)), None)
     plan = correlation_long(df, ["x", "y"])._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("MapInArrow") == 1 and "Generate" not in plan
+
+
+@pytest.mark.parametrize("by_group", [True, False])
+def test_split_does_not_move_or_join_its_rows(spark, by_group):
+    df = spark.createDataFrame([(str(i), f"m{i % 30}", i) for i in range(300)] + [("none", None, 300)], "Id string, matchId string, n int")
+    split = sampling.split_by_key(df, 3, by_group=by_group)
+    assert "Join" not in split._jdf.queryExecution().optimizedPlan().toString()
+    valid = split.where("split = 'valid'")
+    # A tenth of the 30 matches and of the missing one, rounded up, or of the 301 rows.
+    assert valid.count() == 31 if not by_group else valid.select("matchId").distinct().count() in (3, 4)
