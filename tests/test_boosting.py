@@ -139,3 +139,11 @@ def test_known_splits_are_counted(spark):
     rows = spark.createDataFrame([([float(i % 2), 0.0], float(i % 2), True) for i in range(20)], "features array<double>, label double, train boolean")
     model = boosting.fit(rows, Boosting(1, growth=Growth(3)))
     assert [tuple(r) for r in trainers.feature_importance(spark, model, ["a", "b"]).collect()] == [("a", 1.0, 1), ("b", 0.0, 0)]
+
+
+def test_leaves_of_all_rows_are_those_of_a_walk():
+    rng = np.random.default_rng(4)
+    x, error = rng.integers(0, 60, (4, 3000)).astype(np.uint8), rng.normal(size=3000)
+    grown = [grow(x, error, np.arange(4), g) for g in (Growth(4, level_splits=True), Growth(5), Growth(9, 20), Growth(12), Growth(0))]
+    assert [tree.levels is not None for tree in grown] == [True, False, False, False, True]
+    assert all((tree.leaf(x) == tree.walk(x)[-1]).all() for tree in grown)
