@@ -147,3 +147,9 @@ def test_leaves_of_all_rows_are_those_of_a_walk():
     grown = [grow(x, error, np.arange(4), g) for g in (Growth(4, level_splits=True), Growth(5), Growth(9, 20), Growth(12), Growth(0))]
     assert [tree.levels is not None for tree in grown] == [True, False, False, False, True]
     assert all((tree.leaf(x) == tree.walk(x)[-1]).all() for tree in grown)
+
+
+def test_errors_find_their_cell_by_halving():
+    rng = np.random.default_rng(5)
+    cells, leaf, error = np.sort(rng.integers(0, 20, (7, boosting.CELLS)), axis=1) / 2.0, rng.integers(0, 7, 500), rng.integers(-2, 24, 500) / 2.0
+    assert (boosting._cell(cells, leaf, error) == leaf * (boosting.CELLS + 1) + (error[:, None] > cells[leaf]).sum(axis=1)).all()
