@@ -153,3 +153,19 @@ def test_errors_find_their_cell_by_halving():
     rng = np.random.default_rng(5)
     cells, leaf, error = np.sort(rng.integers(0, 20, (7, boosting.CELLS)), axis=1) / 2.0, rng.integers(0, 7, 500), rng.integers(-2, 24, 500) / 2.0
     assert (boosting._cell(cells, leaf, error) == leaf * (boosting.CELLS + 1) + (error[:, None] > cells[leaf]).sum(axis=1)).all()
+
+
+def test_rows_do_not_walk_alone_down_trees_with_one_split_a_level(monkeypatch):
+    rng = np.random.default_rng(6)
+    features = rng.integers(0, 30, (400, 3)).astype(float)
+    edges = [bin_edges(c) for c in features.T]
+    x = binned(features, edges)
+    tree = grow(x, features[:, 0] * features[:, 1], np.arange(3), Growth(3, level_splits=True))
+    tree.values = rng.normal(size=len(tree.left))
+    expected = np.zeros(features.shape)
+    nodes = tree.walk(x)
+    for at, below in zip(nodes, nodes[1:]):
+        expected[np.arange(400), tree.features[at]] += tree.values[below] - tree.values[at]
+    monkeypatch.delattr(type(tree), "walk")
+    base, parts = boosting.BoostedTrees(edges, 0.5, [tree]).contributions(features)
+    assert base == 0.5 + tree.values[0] and parts == pytest.approx(expected)
