@@ -11,6 +11,7 @@ class Stopped(Exception):
 
 @pytest.mark.parametrize("job, module, step, written", [
     ("top_bottom_coefficients", model_jobs.trainers, "linear_coefficients", "/assembled-"),
+    ("compact_boosted_run", model_jobs, "correlation_long", "/compact-features-"),
 ])
 def test_steps_read_a_written_table(spark, small_dir, monkeypatch, job, module, step, written):
     def stop(table, *_):
