@@ -22,6 +22,11 @@ NUMERIC_WITH_LABEL = NUMERIC_COLUMNS + [LABEL]
 RATING_COLUMNS = ["killPoints", "winPoints", "rankPoints"]
 
 
+def _curated(spark: SparkSession, data_dir: str, cur: DataFrame | None) -> DataFrame:
+    """The curated rows ``cur`` if a caller has them already, else those of the folder."""
+    return common.curated(spark, data_dir) if cur is None else cur
+
+
 def match_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per game-mode text as delivered, most frequent first."""
     return profile.value_counts(common.raw(spark, data_dir), "matchType")
@@ -69,9 +74,9 @@ GROUP BY ALL ORDER BY "column", scope, rows DESC, value
 """
 
 
-def oversized_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+def oversized_teams(spark: SparkSession, data_dir: str, cur: DataFrame | None = None) -> DataFrame:
     """Team keys with more than four players, with the number of matches they appear in."""
-    cur = common.curated(spark, data_dir)
+    cur = _curated(spark, data_dir, cur)
     # Curated rows hold one row per Id, so the row count is the distinct Id count.
     teams = cur.groupBy("groupId").agg(
         F.count(F.lit(1)).alias("members"), F.count_distinct("matchId").alias("matches")
@@ -85,9 +90,9 @@ FROM ({CURATED_ROWS_SQL}) c GROUP BY groupId HAVING count(DISTINCT Id) > 4
 """
 
 
-def match_max_kills(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_max_kills(spark: SparkSession, data_dir: str, cur: DataFrame | None = None) -> DataFrame:
     """Highest kills and player rows of each match."""
-    return common.curated(spark, data_dir).groupBy("matchId").agg(
+    return _curated(spark, data_dir, cur).groupBy("matchId").agg(
         F.max("kills").alias("max_kills"), F.count(F.lit(1)).alias("players")
     )
 
@@ -139,9 +144,9 @@ TABLE_PROFILE_SQL = "\nUNION ALL ".join(
 RATING_SCOPES_SQL = {"points": "killPoints > 0 AND winPoints > 0", "ranked": "rankPoints > 0"}
 
 
-def describe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_ratings(spark: SparkSession, data_dir: str, cur: DataFrame | None = None) -> DataFrame:
     """Summary of the three rating columns on the old and the new rating system."""
-    cur = common.curated(spark, data_dir)
+    cur = _curated(spark, data_dir, cur)
     scopes = {
         "points": (F.col("killPoints") > 0) & (F.col("winPoints") > 0),
         "ranked": F.col("rankPoints") > 0,
@@ -204,9 +209,9 @@ CORR_MATRIX_SQL = f"WITH c AS ({CURATED_ROWS_SQL})\n" + "\nUNION ALL ".join(
 )
 
 
-def corr_with_target(spark: SparkSession, data_dir: str) -> DataFrame:
+def corr_with_target(spark: SparkSession, data_dir: str, cur: DataFrame | None = None) -> DataFrame:
     """Pearson correlation of each numeric column with the label."""
-    long = correlation_long(common.curated(spark, data_dir), NUMERIC_COLUMNS, [LABEL])
+    long = correlation_long(_curated(spark, data_dir, cur), NUMERIC_COLUMNS, [LABEL])
     return long.select(F.col("x").alias("column"), "pairs", "r")
 
 
@@ -251,9 +256,9 @@ def sentinel_violations(df: DataFrame) -> DataFrame:
     return df.withColumn("rule", F.explode(names))
 
 
-def sentinel_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentinel_audit(spark: SparkSession, data_dir: str, cur: DataFrame | None = None) -> DataFrame:
     """Curated rows breaking each rating-exclusion rule, counted; the rows themselves are written beside other outputs."""
-    cur = common.curated_written(spark, data_dir)
+    cur = common.curated_written(spark, data_dir) if cur is None else cur
     sentinel_violations(cur).write.parquet(new_folder(spark, "rating-violations"))
     rules = sentinel_rules()
     one = cur.agg(*[F.count_if(holds(r)).alias(n) for n, r in rules.items()])
@@ -269,9 +274,9 @@ UNION ALL SELECT 'win_set_rank_set', count_if(winPoints <> 0 AND rankPoints > 0)
 """
 
 
-def match_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_size_distribution(spark: SparkSession, data_dir: str, cur: DataFrame | None = None) -> DataFrame:
     """Histogram of match size over matches and over player rows."""
-    sizes = common.curated(spark, data_dir).groupBy("matchId").agg(F.count(F.lit(1)).alias("match_size"))
+    sizes = _curated(spark, data_dir, cur).groupBy("matchId").agg(F.count(F.lit(1)).alias("match_size"))
     return sizes.groupBy("match_size").agg(
         F.count(F.lit(1)).alias("matches"), F.sum("match_size").cast("long").alias("player_rows")
     )
@@ -284,9 +289,9 @@ GROUP BY match_size
 """
 
 
-def max_kills_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_kills_distribution(spark: SparkSession, data_dir: str, cur: DataFrame | None = None) -> DataFrame:
     """Histogram of each match's highest kills over matches and over player rows."""
-    per_match = match_max_kills(spark, data_dir).where(F.col("max_kills").isNotNull())
+    per_match = match_max_kills(spark, data_dir, cur).where(F.col("max_kills").isNotNull())
     return per_match.groupBy("max_kills").agg(
         F.count(F.lit(1)).alias("matches"), F.sum("players").cast("long").alias("player_rows")
     )
@@ -452,8 +457,11 @@ def eda_report(spark: SparkSession, data_dir: str, folder: str | None = None) ->
 
 
 def eda_sections(spark: SparkSession, data_dir: str) -> dict[str, tuple[DataFrame, list[str], list[str]]]:
-    """Each section of the exploratory report: (table, item columns, metric columns)."""
-    cur = common.curated(spark, data_dir)
+    """Each section of the exploratory report: (table, item columns, metric columns).
+
+    The curated rows are written once, and every section reads the columns it needs.
+    """
+    cur = common.curated_written(spark, data_dir)
     team_sizes = cur.groupBy("matchId", "groupId").agg(F.count(F.lit(1)).alias("team_size"))
     team_hist = team_sizes.groupBy("team_size").agg(F.count(F.lit(1)).alias("teams"))
     return {
@@ -461,14 +469,14 @@ def eda_sections(spark: SparkSession, data_dir: str) -> dict[str, tuple[DataFram
         "null_counts": (null_counts(spark, data_dir), ["column"], ["missing", "rows"]),
         "match_type_counts": (match_type_counts(spark, data_dir), ["matchType"], ["rows"]),
         "team_sizes": (team_hist, ["team_size"], ["teams"]),
-        "oversized_teams": (oversized_teams(spark, data_dir), ["groupId"], ["members", "matches"]),
-        "match_size_distribution": (match_size_distribution(spark, data_dir), ["match_size"], ["matches", "player_rows"]),
-        "max_kills_distribution": (max_kills_distribution(spark, data_dir), ["max_kills"], ["matches", "player_rows"]),
-        "corr_with_target": (corr_with_target(spark, data_dir), ["column"], ["pairs", "r"]),
+        "oversized_teams": (oversized_teams(spark, data_dir, cur), ["groupId"], ["members", "matches"]),
+        "match_size_distribution": (match_size_distribution(spark, data_dir, cur), ["match_size"], ["matches", "player_rows"]),
+        "max_kills_distribution": (max_kills_distribution(spark, data_dir, cur), ["max_kills"], ["matches", "player_rows"]),
+        "corr_with_target": (corr_with_target(spark, data_dir, cur), ["column"], ["pairs", "r"]),
         "describe_ratings": (
-            describe_ratings(spark, data_dir),
+            describe_ratings(spark, data_dir, cur),
             ["scope", "column"],
             ["count", "mean", "std", "min", "q25", "q50", "q75", "max"],
         ),
-        "sentinel_audit": (sentinel_audit(spark, data_dir), ["rule"], ["violations"]),
+        "sentinel_audit": (sentinel_audit(spark, data_dir, cur), ["rule"], ["violations"]),
     }

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import bisect
 import math
+from datetime import datetime, timezone
 
 import pytest
 
 from matchlens.jobs import common
 from matchlens.jobs import feature_jobs as fj
 from matchlens.jobs import profile_jobs as pj
+from matchlens.schemas import MATCH_PLAYERS
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duck
 
@@ -103,6 +105,19 @@ def test_eda_report_has_every_section(spark, tmp_path):
     assert {"table_profile", "null_counts", "match_type_counts", "corr_with_target", "sentinel_audit"} <= sections
 
 
+def test_eda_report_curates_the_rows_once(spark, monkeypatch, tmp_path):
+    day = [datetime(2026, 1, d, tzinfo=timezone.utc) for d in (1, 2)]
+    versions = [("a", "t1", "m1", 1, day[0]), ("a", "t1", "m1", 5, day[1]), ("b", "t1", "m1", 2, day[0]), ("c", "t2", "m2", None, day[0])]
+    rows = [dict.fromkeys(MATCH_PLAYERS.fieldNames()) | dict(zip(("Id", "groupId", "matchId", "kills", "ingested_at"), v)) for v in versions]
+    spark.createDataFrame(rows, MATCH_PLAYERS).write.parquet(f"{tmp_path}/match_players.parquet")
+    curate, calls = common.curated, []
+    monkeypatch.setattr(common, "curated", lambda *a: calls.append(a) or curate(*a))
+    sections = pj.eda_sections(spark, str(tmp_path))
+    assert {tuple(r) for r in sections["match_size_distribution"][0].collect()} == {(2, 1, 2), (1, 1, 1)}
+    assert [tuple(r) for r in sections["max_kills_distribution"][0].collect()] == [(5, 1, 2)]
+    assert len(calls) == 1
+
+
 def test_rows_that_break_rating_rules_are_listed_once_per_rule(spark):
     rows = [("a", 0, 0, -1), ("b", 10, 0, 5), ("c", 10, 10, -1), ("d", None, 3, 7)]
     df = spark.createDataFrame(rows, "Id string, killPoints int, winPoints int, rankPoints int")
